@@ -38,6 +38,7 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: flo
     (relative error `rsd`) and `percentile_approx`, whose answer is a value of
     the column with rank error at most n / `accuracy`. Means, deviations,
     counts and NULL shares are exact either way. Text columns get NULL moments.
+    Fractional minima and maxima are shown with six decimals, without exponent.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -79,7 +80,10 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: flo
     def as_text(num_col: str, txt_col: str):
         return (
             F.when(F.col("integral"), F.col(num_col).cast("long").cast("string"))
-            .when(F.col(num_col).isNotNull(), F.col(num_col).cast("string"))
+            .when(
+                F.col(num_col).isNotNull(),
+                F.coalesce(F.col(num_col).try_cast("decimal(38,6)").cast("string"), F.col(num_col).cast("string")),
+            )
             .otherwise(F.col(txt_col))
         )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from povlens.operators.relational import anti_join, semi_join
-from povlens.plans.indicators import unpivot_years
+from povlens.plans.indicators import INDICATORS_IN_SCOPE_SQL, INDICATORS_LONG_SQL, unpivot_years
 from povlens.plans.surveys import truncated_year
 from povlens.sources.validation import year_columns
 
@@ -171,3 +171,93 @@ def indicator_topic_summary(meta: DataFrame, series: DataFrame) -> DataFrame:
 def restrict_to_pairs(series: DataFrame, keys: DataFrame) -> DataFrame:
     """Export rows whose (country_code, indicator_code) occurs in `keys`."""
     return semi_join(series, keys.select("country_code", "indicator_code").distinct(), ["country_code", "indicator_code"])
+
+
+# Reference SQL (DuckDB dialect) over the raw exports registered as views under
+# their table names; the tests compare the plans above with it.
+
+_CELLS_ALL = """
+SELECT country_code, indicator_code, CAST(substr(ycol, 2, 4) AS INTEGER) AS year, v AS value
+FROM indicator_series UNPIVOT (v FOR ycol IN (COLUMNS('^y[0-9]{4}$')))
+"""
+
+_CELL_MEANS_IN_SCOPE = f"""
+SELECT country_code, indicator_code, "Year" AS year, avg("Value") AS value
+FROM ({INDICATORS_IN_SCOPE_SQL}) WHERE "Value" IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+INDICATOR_CHANGES_SQL = f"""
+WITH c AS ({_CELL_MEANS_IN_SCOPE}),
+l AS (SELECT *, lag(year) OVER w AS prev_year, lag(value) OVER w AS prev_value
+      FROM c WINDOW w AS (PARTITION BY country_code, indicator_code ORDER BY year))
+SELECT country_code, indicator_code, year, value, prev_year, prev_value, value - prev_value AS change
+FROM l WHERE prev_year IS NOT NULL
+"""
+
+LATEST_INDICATOR_VALUES_SQL = f"""
+WITH c AS (SELECT country_code, indicator_code, "Year" AS year, avg("Value") AS value
+           FROM ({INDICATORS_LONG_SQL}) WHERE "Value" IS NOT NULL GROUP BY 1, 2, 3)
+SELECT country_code, indicator_code, max(year) AS latest_year, arg_max(value, year) AS latest_value,
+       count(*) AS observed_years
+FROM c GROUP BY 1, 2
+"""
+
+INTERPOLATE_MISSING_YEARS_SQL = f"""
+WITH c AS ({_CELL_MEANS_IN_SCOPE}),
+s AS (SELECT *, lead(year) OVER w AS nyear, lead(value) OVER w AS nvalue
+      FROM c WINDOW w AS (PARTITION BY country_code, indicator_code ORDER BY year)),
+e AS (SELECT country_code, indicator_code, year AS a, value AS va, nyear, nvalue,
+             unnest(range(year, coalesce(nyear, year + 1))) AS y FROM s)
+SELECT country_code, indicator_code, CAST(y AS INTEGER) AS year,
+       CASE WHEN y = a THEN va ELSE va + (nvalue - va) * (CAST(y - a AS DOUBLE) / CAST(nyear - a AS DOUBLE)) END AS value,
+       y <> a AS interpolated
+FROM e
+"""
+
+INDICATOR_COVERAGE_SQL = f"""
+WITH c AS ({_CELLS_ALL})
+SELECT c.indicator_code, c.year, count(DISTINCT c.country_code) AS economies, count(*) AS cells, m.topic
+FROM c LEFT JOIN series_meta m ON m.series_code = c.indicator_code
+WHERE c.value IS NOT NULL
+GROUP BY c.indicator_code, c.year, m.topic
+"""
+
+INDICATOR_DUPLICATE_CELLS_SQL = f"""
+WITH c AS ({_CELLS_ALL})
+SELECT country_code, indicator_code, year, count(*) AS cells, count(DISTINCT value) AS distinct_values,
+       min(value) AS min_value, max(value) AS max_value
+FROM c WHERE value IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+_NON_NULL_CELLS = "(" + " + ".join(f"(y{y} IS NOT NULL)::BIGINT" for y in range(1990, 2024)) + ")"
+
+ECONOMIES_WITHOUT_SURVEY_SQL = f"""
+SELECT country_code, min(country_name) AS country_name, count(*) AS series_rows,
+       sum({_NON_NULL_CELLS}) AS non_null_cells
+FROM indicator_series
+WHERE country_code NOT IN (SELECT country_code FROM poverty_estimates)
+GROUP BY country_code
+"""
+
+SURVEYS_WITHOUT_INDICATORS_SQL = """
+SELECT country_code, count(*) AS survey_rows, min(CAST(trunc(survey_year) AS INTEGER)) AS first_year,
+       max(CAST(trunc(survey_year) AS INTEGER)) AS last_year
+FROM poverty_estimates
+WHERE country_code NOT IN (SELECT country_code FROM indicator_series)
+GROUP BY country_code
+"""
+
+UNKNOWN_INDICATOR_CODES_SQL = """
+WITH s AS (SELECT indicator_code AS code, count(*) AS n FROM indicator_series GROUP BY 1),
+r AS (SELECT indicator_code AS code, count(*) AS n FROM indicator_revisions GROUP BY 1)
+SELECT coalesce(s.code, r.code) AS code, coalesce(s.n, 0) AS series_rows, coalesce(r.n, 0) AS revision_rows
+FROM s FULL JOIN r ON s.code = r.code
+WHERE coalesce(s.code, r.code) NOT IN (SELECT series_code FROM series_meta)
+"""
+
+INDICATOR_TOPIC_SUMMARY_SQL = f"""
+WITH p AS (SELECT indicator_code, sum({_NON_NULL_CELLS}) AS filled FROM indicator_series GROUP BY 1)
+SELECT m.topic, count(*) AS described, count(p.filled) AS present, coalesce(sum(p.filled), 0) AS filled_cells
+FROM series_meta m LEFT JOIN p ON p.indicator_code = m.series_code
+GROUP BY m.topic
+"""

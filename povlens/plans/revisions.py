@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from povlens.catalog import INDICATOR_REVISIONS_SCHEMA
 from povlens.operators.relational import semi_join
 from povlens.plans.indicator_analytics import restrict_to_pairs
-from povlens.plans.indicators import unpivot_years
+from povlens.plans.indicators import INDICATORS_LONG_SQL, unpivot_years
 from povlens.sources.io import ORDER_FILE, ORDER_ROW
 
 REV_KEY = ("country_code", "indicator_code", "year")
@@ -127,3 +127,67 @@ def revision_value_changes(latest: DataFrame, series: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(F.col("old_value") != 0, change / F.abs(F.col("old_value"))).alias("relative_change"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw exports registered as views under
+# their table names; the tests compare the plans above with it.
+
+LATEST_REVISIONS_SQL = """
+SELECT country_code, indicator_code, year,
+       arg_max(struct_pack(v := value), (published_at, revision_id)).v AS value,
+       max(published_at) AS published_at,
+       arg_max(revision_id, (published_at, revision_id)) AS revision_id,
+       count(DISTINCT revision_id) AS revisions
+FROM indicator_revisions GROUP BY 1, 2, 3
+"""
+
+APPLY_INDICATOR_REVISIONS_SQL = f"""
+WITH l AS ({INDICATORS_LONG_SQL}), r AS ({LATEST_REVISIONS_SQL})
+SELECT l.country_name, l.country_code, l.indicator_name, l.indicator_code, l."Year",
+       CASE WHEN r.country_code IS NOT NULL THEN r.value ELSE l."Value" END AS "Value"
+FROM l LEFT JOIN r ON r.country_code = l.country_code AND r.indicator_code = l.indicator_code
+  AND r.year = l."Year"
+"""
+
+LATE_REVISION_REPORT_SQL = """
+WITH o AS (SELECT revision_id, published_at, row_number() OVER () AS rn FROM indicator_revisions),
+m AS (SELECT *, max(published_at) OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM o),
+f AS (SELECT revision_id, arg_min(published_at, rn) AS published_at,
+             arg_min(epoch_us(prev_max) - epoch_us(published_at), rn) AS late_us
+      FROM m GROUP BY revision_id)
+SELECT revision_id, published_at, CAST(floor(late_us / 1000000) AS BIGINT) AS lateness_seconds
+FROM f WHERE late_us > 0
+"""
+
+REVISION_REDELIVERIES_SQL = """
+SELECT revision_id, count(*) AS deliveries,
+       count(DISTINCT row(revision_id, country_code, indicator_code, year, value, published_at, release, note)) = 1
+         AS identical
+FROM indicator_revisions GROUP BY revision_id HAVING count(*) > 1
+"""
+
+REVISION_VALUE_CHANGES_SQL = f"""
+WITH r AS ({LATEST_REVISIONS_SQL}),
+cells AS (
+  SELECT country_code, indicator_code, CAST(substr(ycol, 2, 4) AS INTEGER) AS year, avg(v) AS old_value
+  FROM indicator_series UNPIVOT (v FOR ycol IN (COLUMNS('^y[0-9]{{4}}$')))
+  GROUP BY 1, 2, 3
+)
+SELECT r.country_code, r.indicator_code, r.year, c.old_value, r.value AS new_value,
+       r.value - c.old_value AS change,
+       CASE WHEN c.old_value <> 0 THEN (r.value - c.old_value) / abs(c.old_value) END AS relative_change
+FROM r LEFT JOIN cells c ON c.country_code = r.country_code AND c.indicator_code = r.indicator_code
+  AND c.year = r.year
+WHERE (r.country_code, r.indicator_code) IN (SELECT (country_code, indicator_code) FROM indicator_series)
+"""
+
+REVISIONS_PER_DAY_SQL = """
+WITH d AS (SELECT DISTINCT revision_id, country_code, value IS NULL AS withdrawn,
+                  CAST(date_trunc('day', published_at) AS TIMESTAMP) AS window_start
+           FROM indicator_revisions)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(DISTINCT revision_id) AS revisions,
+       count(DISTINCT country_code) AS economies,
+       count(DISTINCT revision_id) FILTER (WHERE withdrawn) AS withdrawn
+FROM d GROUP BY window_start
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from povlens.catalog import DECILES, POVERTY_ESTIMATES_SCHEMA
-from povlens.plans.surveys import truncated_year
+from povlens.plans.surveys import COUNTRY_DIMENSION_SQL, REGION_DIMENSION_SQL, truncated_year
 
 
 def _key_columns():
@@ -230,3 +230,152 @@ def survey_exact_duplicates(raw: DataFrame) -> DataFrame:
         "poverty_line",
         "copies",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw exports registered as views under
+# their table names; the tests compare the plans above with it.
+
+_TRUNC = "CAST(trunc(survey_year) AS INTEGER)"
+_KEY_OR_NULL = (
+    f"CASE WHEN survey_acronym IS NOT NULL AND survey_coverage IS NOT NULL AND reporting_level IS NOT NULL "
+    f"THEN row(country_code, {_TRUNC}, survey_acronym, survey_coverage, reporting_level) END"
+)
+
+COUNTRY_SURVEY_SUMMARY_SQL = f"""
+SELECT country_code, count(*) AS survey_rows, count(DISTINCT {_KEY_OR_NULL}) AS survey_keys,
+       count(DISTINCT poverty_line) AS poverty_lines, min({_TRUNC}) AS first_year,
+       max({_TRUNC}) AS last_year, count(DISTINCT welfare_type) AS welfare_types
+FROM poverty_estimates GROUP BY country_code
+"""
+
+SURVEY_COUNTS_BY_REGION_YEAR_SQL = f"""
+SELECT region_code, {_TRUNC} AS survey_year, count(DISTINCT country_code) AS economies,
+       count(DISTINCT {_KEY_OR_NULL}) AS survey_keys, count(*) AS survey_rows
+FROM poverty_estimates GROUP BY region_code, {_TRUNC}
+"""
+
+GINI_CHANGE_BETWEEN_SURVEYS_SQL = """
+WITH g AS (
+  SELECT country_code, welfare_type, reporting_level, survey_year, avg(gini) AS gini
+  FROM poverty_estimates GROUP BY ALL HAVING avg(gini) IS NOT NULL
+), l AS (
+  SELECT *, lag(survey_year) OVER w AS prev_survey_year, lag(gini) OVER w AS prev_gini
+  FROM g WINDOW w AS (PARTITION BY country_code, welfare_type, reporting_level ORDER BY survey_year)
+)
+SELECT country_code, welfare_type, reporting_level, survey_year, gini, prev_survey_year, prev_gini,
+       gini - prev_gini AS gini_change
+FROM l WHERE prev_survey_year IS NOT NULL
+"""
+
+_S = " + ".join(f"decile{k}" for k in range(1, 11))
+_LORENZ = [" + ".join(f"decile{j}" for j in range(1, k + 1)) for k in range(1, 11)]
+_AREA = " + ".join(
+    [f"(0.0 + ({_LORENZ[0]}) / s) / 10"] + [f"(({_LORENZ[k - 1]}) / s + ({_LORENZ[k]}) / s) / 10" for k in range(1, 10)]
+)
+
+GINI_FROM_DECILES_SQL = f"""
+WITH r AS (SELECT *, {_S} AS s FROM poverty_estimates
+           WHERE {" AND ".join(f"decile{k} IS NOT NULL" for k in range(1, 11))})
+SELECT country_code, survey_year, welfare_type, poverty_line, gini, 1.0 - ({_AREA}) AS gini_from_deciles,
+       gini - (1.0 - ({_AREA})) AS difference
+FROM r WHERE s > 0
+"""
+
+_PRESENT = " + ".join(f"(decile{k} IS NOT NULL)::INTEGER" for k in range(1, 11))
+_SHARE_SUM = " + ".join(f"coalesce(decile{k}, 0.0)" for k in range(1, 11))
+_ORDER = " OR ".join(f"coalesce(decile{k} - decile{k + 1} > 1e-9, false)" for k in range(1, 10))
+_NEG = " OR ".join(f"coalesce(decile{k} < 0, false)" for k in range(1, 11))
+
+DECILE_CONSISTENCY_SQL = f"""
+WITH r AS (SELECT *, {_PRESENT} AS n, {_SHARE_SUM} AS share_sum FROM poverty_estimates)
+SELECT country_code, survey_year, survey_acronym, welfare_type, poverty_line, problem, share_sum FROM (
+  SELECT *, 'partial' AS problem FROM r WHERE n >= 1 AND n < 10
+  UNION ALL SELECT *, 'sum' FROM r WHERE n = 10 AND abs(share_sum - 1) > 0.001
+  UNION ALL SELECT *, 'order' FROM r WHERE {_ORDER}
+  UNION ALL SELECT *, 'negative' FROM r WHERE {_NEG}
+)
+"""
+
+LINE_AT_HEADCOUNT_SQL = """
+WITH lines AS (
+  SELECT country_code, survey_year, survey_acronym, welfare_type, survey_coverage, reporting_level,
+         poverty_line, avg(headcount) AS h
+  FROM poverty_estimates GROUP BY ALL
+), valid AS (
+  SELECT *, lead(poverty_line) OVER w AS p2, lead(h) OVER w AS h2
+  FROM lines WHERE poverty_line IS NOT NULL AND h IS NOT NULL
+  WINDOW w AS (PARTITION BY country_code, survey_year, survey_acronym, welfare_type, survey_coverage,
+               reporting_level ORDER BY poverty_line)
+), cand AS (
+  SELECT country_code, survey_year, survey_acronym, welfare_type, survey_coverage, reporting_level,
+         min(CASE WHEN h = 0.2 THEN poverty_line END) AS exact,
+         arg_min(poverty_line + (0.2 - h) * (p2 - poverty_line) / (h2 - h),
+                 CASE WHEN h <= 0.2 AND 0.2 <= h2 AND h < h2 THEN poverty_line END) AS interp
+  FROM valid GROUP BY ALL
+), surveys AS (
+  SELECT DISTINCT country_code, survey_year, survey_acronym, welfare_type, survey_coverage, reporting_level
+  FROM poverty_estimates
+)
+SELECT s.*, coalesce(c.exact, c.interp) AS line
+FROM surveys s LEFT JOIN cand c
+  ON c.country_code = s.country_code AND c.survey_year = s.survey_year
+ AND c.survey_acronym IS NOT DISTINCT FROM s.survey_acronym AND c.welfare_type = s.welfare_type
+ AND c.survey_coverage = s.survey_coverage AND c.reporting_level = s.reporting_level
+"""
+
+REGIONAL_POOR_POPULATION_SQL = """
+WITH c AS (
+  SELECT country_code, reporting_year, avg(headcount) AS h, avg(reporting_pop) AS pop,
+         min(region_code) AS region_code
+  FROM poverty_estimates
+  WHERE reporting_level = 'national' AND poverty_line = 2.15 AND headcount IS NOT NULL
+  GROUP BY country_code, reporting_year
+)
+SELECT region_code, reporting_year, count(*) AS economies, sum(pop) AS population,
+       sum(h * pop) AS poor, sum(h * pop) / NULLIF(sum(pop), 0) AS poverty_rate
+FROM c GROUP BY region_code, reporting_year
+"""
+
+SURVEY_KEY_CONFLICTS_SQL = f"""
+SELECT country_code, {_TRUNC} AS survey_year, survey_acronym, survey_coverage, reporting_level,
+       count(*) AS row_count,
+       count(DISTINCT row({", ".join(DECILES)})) AS decile_sets,
+       count(DISTINCT welfare_type) AS welfare_types, count(DISTINCT survey_year) AS survey_years
+FROM poverty_estimates
+WHERE survey_acronym IS NOT NULL AND survey_coverage IS NOT NULL AND reporting_level IS NOT NULL
+GROUP BY country_code, {_TRUNC}, survey_acronym, survey_coverage, reporting_level
+HAVING count(DISTINCT row({", ".join(DECILES)})) > 1
+"""
+
+REGION_NAME_CONFLICTS_SQL = f"""
+WITH n AS (
+  SELECT region_code, region_name, count(*) AS c FROM poverty_estimates
+  WHERE region_name IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT region_code, count(*) AS name_count, list(region_name ORDER BY region_name) AS names,
+         list(c ORDER BY region_name) AS rows_per_name
+  FROM n GROUP BY region_code HAVING count(*) >= 2
+), rd AS ({REGION_DIMENSION_SQL})
+SELECT g.region_code, g.name_count, rd.region_name AS kept_name, g.names, g.rows_per_name
+FROM g LEFT JOIN rd ON rd.region_code = g.region_code
+"""
+
+COUNTRY_NAME_CONFLICTS_SQL = f"""
+WITH g AS (
+  SELECT country_code, count(DISTINCT country_name) AS name_count, count(DISTINCT region_code) AS region_count,
+         count(*) FILTER (WHERE country_name IS NULL) AS null_names,
+         list_sort(list(DISTINCT country_name) FILTER (WHERE country_name IS NOT NULL)) AS names
+  FROM poverty_estimates GROUP BY country_code
+), cd AS ({COUNTRY_DIMENSION_SQL})
+SELECT g.country_code, name_count, region_count, null_names, cd.country_name AS kept_name, names
+FROM g LEFT JOIN cd ON cd.country_code = g.country_code
+WHERE name_count >= 2 OR region_count >= 2
+"""
+
+SURVEY_EXACT_DUPLICATES_SQL = f"""
+SELECT country_code, survey_year, survey_acronym, welfare_type, reporting_level, survey_coverage,
+       poverty_line, count(*) AS copies
+FROM poverty_estimates
+GROUP BY {", ".join(f.name for f in POVERTY_ESTIMATES_SCHEMA.fields)}
+HAVING count(*) >= 2
+"""

@@ -172,3 +172,82 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
 def rows_fit_for_clean(raw: DataFrame) -> DataFrame:
     """Rows that surveys_clean can cast: survey year and population present."""
     return raw.where(F.col("survey_year").isNotNull() & F.col("reporting_pop").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) over the raw exports registered as views under
+# their table names. Each states what the plan above returns; the tests run
+# both and compare. Input order is the scan order of the view.
+
+_DECILE_LIST = ", ".join(DECILES)
+
+SURVEYS_CLEAN_SQL = f"""
+SELECT country_code, country_name, region_code, region_name, reporting_level, survey_acronym,
+       survey_coverage, CAST(trunc(survey_year) AS INTEGER) AS survey_year, welfare_type,
+       survey_comparability, comparable_spell, poverty_line, headcount, poverty_gap,
+       poverty_severity, gini, {_DECILE_LIST},
+       CAST(trunc(reporting_pop) AS BIGINT) AS reporting_pop, reporting_pce, distribution_type, spl
+FROM poverty_estimates
+"""
+
+REGION_DIMENSION_SQL = """
+SELECT region_code, region_name FROM (
+  SELECT region_code, region_name, row_number() OVER (PARTITION BY region_code ORDER BY rn) AS k
+  FROM (SELECT region_code, region_name, row_number() OVER () AS rn FROM poverty_estimates)
+) WHERE k = 1
+"""
+
+COUNTRY_DIMENSION_SQL = """
+SELECT region_code, country_name, country_code FROM (
+  SELECT region_code, country_name, country_code,
+         row_number() OVER (PARTITION BY country_code ORDER BY rn) AS k
+  FROM (SELECT region_code, country_name, country_code, row_number() OVER () AS rn FROM poverty_estimates)
+) WHERE k = 1
+"""
+
+SURVEY_SQL = f"""
+SELECT {", ".join(SURVEY_COLUMNS)} FROM ({SURVEYS_CLEAN_SQL})
+"""
+
+DECILE_SQL = f"""
+SELECT country_code, survey_year, survey_acronym, survey_coverage, reporting_level, name, value
+FROM (SELECT country_code, survey_year, survey_acronym, survey_coverage, reporting_level,
+             {_DECILE_LIST} FROM ({SURVEYS_CLEAN_SQL}))
+     UNPIVOT INCLUDE NULLS (value FOR name IN ({_DECILE_LIST}))
+"""
+
+POVERTY_SURVEYS_SQL = f"""
+WITH clean AS ({SURVEYS_CLEAN_SQL}),
+kd AS (
+  SELECT country_code, survey_year, survey_acronym, survey_coverage, reporting_level,
+         {", ".join(f"avg({d}) AS {d}" for d in DECILES)}
+  FROM clean
+  WHERE country_code IS NOT NULL AND survey_year IS NOT NULL AND survey_acronym IS NOT NULL
+    AND survey_coverage IS NOT NULL AND reporting_level IS NOT NULL
+  GROUP BY ALL
+),
+cd AS ({COUNTRY_DIMENSION_SQL}),
+rd AS ({REGION_DIMENSION_SQL})
+SELECT s.country_code, s.survey_year, cd.country_name, cd.region_code, rd.region_name,
+       s.welfare_type, s.survey_acronym, s.survey_comparability, s.comparable_spell, s.poverty_line,
+       s.headcount, s.poverty_gap, s.poverty_severity, s.gini, s.reporting_pop, s.reporting_pce,
+       s.distribution_type, s.spl, s.survey_coverage, s.reporting_level,
+       kd.decile1, kd.decile10, kd.decile2, kd.decile3, kd.decile4, kd.decile5, kd.decile6,
+       kd.decile7, kd.decile8, kd.decile9
+FROM clean s
+LEFT JOIN kd ON kd.country_code = s.country_code AND kd.survey_year = s.survey_year
+  AND kd.survey_acronym = s.survey_acronym AND kd.survey_coverage = s.survey_coverage
+  AND kd.reporting_level = s.reporting_level
+LEFT JOIN cd ON cd.country_code = s.country_code
+LEFT JOIN rd ON rd.region_code = cd.region_code
+"""
+
+SURVEY_ROW_QUARANTINE_SQL = """
+SELECT country_code, survey_year, survey_acronym, welfare_type, poverty_line, reason FROM (
+  SELECT *, 'null_year' AS reason FROM poverty_estimates WHERE survey_year IS NULL
+  UNION ALL SELECT *, 'null_pop' FROM poverty_estimates WHERE reporting_pop IS NULL
+  UNION ALL SELECT *, 'null_key' FROM poverty_estimates
+    WHERE survey_acronym IS NULL OR survey_coverage IS NULL OR reporting_level IS NULL
+  UNION ALL SELECT *, 'null_line' FROM poverty_estimates WHERE poverty_line IS NULL
+  UNION ALL SELECT *, 'zero_bottom' FROM poverty_estimates WHERE decile1 = 0
+)
+"""
