@@ -210,3 +210,24 @@ def read_partitioned_indicators(spark: SparkSession, path: str, year: int | None
 
 def poverty_column_names() -> list[str]:
     return [f.name for f in POVERTY_ESTIMATES_SCHEMA.fields]
+
+
+def load_csv_exports(spark: SparkSession, poverty_csv: str, series_csv: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Loads both raw exports from CSV text with their declared types.
+
+    Every missing-value token becomes NULL (never NaN), text keeps its spaces,
+    and a header lacking a required column stops the load. With `out_dir`
+    the typed tables are written as Parquet and read back from there.
+    """
+    from povlens.catalog import INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN
+    from povlens.sources.io import read_csv_typed
+
+    tables = {
+        "poverty_estimates": read_csv_typed(spark, poverty_csv, POVERTY_ESTIMATES_SCHEMA),
+        "indicator_series": read_csv_typed(spark, series_csv, INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN),
+    }
+    if out_dir:
+        for name, df in list(tables.items()):
+            write_parquet(df, f"{out_dir}/{name}")
+            tables[name] = spark.read.parquet(f"{out_dir}/{name}")
+    return tables
