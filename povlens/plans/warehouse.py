@@ -17,7 +17,7 @@ from povlens.catalog import TOPICS, POVERTY_ESTIMATES_SCHEMA
 from povlens.plans import indicators as ind
 from povlens.plans import surveys as sv
 from povlens.sources.io import (
-    load_table,
+    register_table,
     read_csv,
     read_table,
     with_input_order,
@@ -132,7 +132,7 @@ def build_warehouse(spark: SparkSession, raw: RawExports, out_dir: str, database
         "region": paths["region_dimension"],
     }
     for name, path in sources.items():
-        load_table(spark.read.parquet(path), prefix + name)
+        register_table(spark, prefix + name, path)
     return stored_table_shapes(spark, [prefix + n for n in STORED_TABLES])
 
 

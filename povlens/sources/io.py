@@ -161,9 +161,18 @@ def read_csv_typed(
     return raw.select(*cols)
 
 
-def load_table(df: DataFrame, name: str) -> None:
-    """Creates or replaces a stored catalog table, so reruns never double rows."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Points the catalog table `name` at the Parquet folder `path`, replacing
+    any earlier definition, so reruns (also from a new session) never double rows."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+
+
+def load_table(df: DataFrame, name: str, path: str) -> None:
+    """Creates or replaces a stored table: writes `df` to `path`, then registers it."""
+    write_parquet(df, path)
+    register_table(df.sparkSession, name, path)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
