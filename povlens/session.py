@@ -56,3 +56,16 @@ def scoped_folder(base: str, job: str, source: str) -> str:
     """A stable per-job, per-input folder, so reruns over the same input reuse it."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{base}/povlens/{job}/{tag}"
+
+
+def materialize(df):
+    """Cuts a DataFrame's lineage by writing it to the shared checkpoint folder.
+
+    Used before iterative work (model fitting) that would otherwise recompute
+    the whole plan on every pass; a lost executor re-reads the written files
+    instead of recomputing from the raw exports.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
