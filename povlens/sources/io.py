@@ -79,9 +79,15 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     df.write.mode("overwrite").options(**_csv_options(quote_all)).csv(path)
 
 
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a CSV folder written by :func:`write_csv` back with a declared schema."""
-    return (
+    """Reads a CSV folder written by :func:`write_csv` back with a declared schema.
+
+    An unquoted empty field is NULL; a quoted empty field is the empty string.
+    """
+    df = (
         spark.read.schema(schema)
         .options(
             header="true",
@@ -91,11 +97,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             nullValue="",
-            emptyValue="",
+            emptyValue=_EMPTY_MARK,
             mode="FAILFAST",
         )
         .csv(path)
     )
+    fixed = {
+        f.name: F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{f.name}`"))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(fixed) if fixed else df
 
 
 class MissingColumnsError(ValueError):
