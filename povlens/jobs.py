@@ -406,3 +406,7 @@ def headcount_model(spark: SparkSession, root: str) -> DataFrame:
 
     d = _d(spark, root)
     return predict_headcount(d.poverty_surveys(), d.country_indicators())
+
+
+def gdp_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    return an.gdp_per_capita(_d(spark, root).country_indicators())

@@ -191,3 +191,10 @@ SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(DISTINCT
        count(DISTINCT revision_id) FILTER (WHERE withdrawn) AS withdrawn
 FROM d GROUP BY window_start
 """
+
+UNMATCHED_INDICATOR_REVISIONS_SQL = f"""
+WITH r AS ({LATEST_REVISIONS_SQL}), l AS ({INDICATORS_LONG_SQL})
+SELECT * FROM r
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.country_code = r.country_code
+                  AND l.indicator_code = r.indicator_code AND l."Year" = r.year)
+"""

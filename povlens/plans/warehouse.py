@@ -86,10 +86,13 @@ class Derived:
         return sv.poverty_surveys(self.surveys_clean(), self.country_dimension(), self.region_dimension())
 
 
-def build_tables(spark: SparkSession, raw: RawExports, out_dir: str) -> dict[str, str]:
+def build_tables(spark: SparkSession, raw: RawExports, out_dir: str, quarantine: bool = False) -> dict[str, str]:
     """Writes every entity and analytical table under `out_dir`; returns name -> path.
 
-    Fails on the first error (schema mismatch, NULL cast, write failure).
+    Fails on the first error (schema mismatch, NULL cast, write failure). With
+    `quarantine=True`, rows that would break or drop out of the builds are first
+    written with their reasons to `survey_quarantine`, and rows lacking a survey
+    year or population are kept out of `surveys_clean` instead of failing it.
     """
     poverty, series = raw.poverty_estimates(), raw.indicator_series()
     assert_raw_schemas(poverty, series)
@@ -101,7 +104,11 @@ def build_tables(spark: SparkSession, raw: RawExports, out_dir: str) -> dict[str
         paths[name] = path
         return spark.read.parquet(path)
 
-    clean = put("surveys_clean", sv.surveys_clean(poverty))
+    if quarantine:
+        put("survey_quarantine", sv.quarantine_reasons(poverty))
+        clean = put("surveys_clean", sv.surveys_clean(sv.rows_fit_for_clean(poverty)))
+    else:
+        clean = put("surveys_clean", sv.surveys_clean(poverty))
     d = Derived(raw)
     region = put("region_dimension", d.region_dimension())
     country = put("country_dimension", d.country_dimension())
@@ -118,11 +125,13 @@ def build_tables(spark: SparkSession, raw: RawExports, out_dir: str) -> dict[str
     return paths
 
 
-def build_warehouse(spark: SparkSession, raw: RawExports, out_dir: str, database: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, raw: RawExports, out_dir: str, database: str | None = None, quarantine: bool = False
+) -> DataFrame:
     """Builds every table and stores country_indicators, poverty_surveys and
     region as catalog tables, replacing earlier versions (reruns never double
     rows). Returns (table_name, row_count, column_count) per stored table."""
-    paths = build_tables(spark, raw, out_dir)
+    paths = build_tables(spark, raw, out_dir, quarantine)
     prefix = f"{database}." if database else ""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

@@ -95,3 +95,24 @@ def test_csv_load_turns_tokens_into_nulls(spark, tmp_path):
     (tmp_path / "q" / "part.csv").write_text("country_code,gini\nAAA,0.3\n", encoding="utf-8")
     with pytest.raises(MissingColumnsError):
         read_csv_typed(spark, str(tmp_path / "q"), POVERTY_ESTIMATES_SCHEMA)
+
+
+def test_quarantine_build_keeps_bad_rows_out(spark, raw, tmp_path):
+    # Made-up damage: two rows lose their survey year, one its population.
+    poverty = raw.poverty_estimates()
+    first = poverty.limit(3).collect()
+    damaged = spark.createDataFrame(
+        [r.asDict() | {"survey_year": None} for r in first[:2]] + [first[2].asDict() | {"reporting_pop": None}],
+        poverty.schema,
+    )
+    folder = tmp_path / "raw"
+    poverty.unionByName(damaged).write.parquet(str(folder / "poverty_estimates.parquet"))
+    raw.indicator_series().write.parquet(str(folder / "indicator_series.parquet"))
+    broken = wh.RawExports(spark, str(folder))
+    with pytest.raises(Exception):
+        wh.build_tables(spark, broken, str(tmp_path / "strict"))
+    paths = wh.build_tables(spark, broken, str(tmp_path / "lenient"), quarantine=True)
+    assert spark.read.parquet(paths["surveys_clean"]).count() == poverty.count()
+    reasons = spark.read.parquet(paths["survey_quarantine"]).groupBy("reason").count().collect()
+    counts = {r.reason: r["count"] for r in reasons}
+    assert counts["null_year"] == 2 and counts["null_pop"] == 1
