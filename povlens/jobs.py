@@ -241,15 +241,17 @@ def survey_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicator_changes(spark: SparkSession, root: str) -> DataFrame:
-    return ia.indicator_changes(_d(spark, root).indicators_in_scope())
+    raw = wh.RawExports(spark, root)
+    return ia.indicator_changes(ind.in_scope_wide(raw.indicator_series(), raw.poverty_estimates()))
 
 
 def latest_indicator_values(spark: SparkSession, root: str) -> DataFrame:
-    return ia.latest_indicator_values(_d(spark, root).indicators_long())
+    return ia.latest_indicator_values(ind.catalog_rows(wh.RawExports(spark, root).indicator_series()))
 
 
 def interpolate_missing_years(spark: SparkSession, root: str) -> DataFrame:
-    return ia.interpolate_missing_years(_d(spark, root).indicators_in_scope())
+    raw = wh.RawExports(spark, root)
+    return ia.interpolate_missing_years(ind.in_scope_wide(raw.indicator_series(), raw.poverty_estimates()))
 
 
 def indicator_coverage(spark: SparkSession, root: str) -> DataFrame:

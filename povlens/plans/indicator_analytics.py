@@ -24,9 +24,24 @@ def cell_means(long: DataFrame) -> DataFrame:
     )
 
 
-def indicator_changes(in_scope: DataFrame) -> DataFrame:
-    """Change of every catalog indicator since the economy's previous reported year."""
-    cells = cell_means(in_scope)
+def wide_cell_means(wide: DataFrame) -> DataFrame:
+    """Per (country, indicator, year) the mean of the non-NULL cells, from wide rows.
+
+    Grouping wide rows by (country, indicator) shuffles one row per export row
+    rather than one per cell, and leaves the result partitioned by (country,
+    indicator), so a window over a series needs no further shuffle.
+    """
+    years = year_columns(wide)
+    means = wide.groupBy("country_code", "indicator_code").agg(*[F.avg(y).alias(y) for y in years])
+    cells = F.array(*[F.struct(F.lit(int(y[1:])).alias("year"), F.col(y).alias("value")) for y in years])
+    return means.select("country_code", "indicator_code", F.inline(cells)).where(F.col("value").isNotNull())
+
+
+def indicator_changes(in_scope_wide: DataFrame) -> DataFrame:
+    """Change of every catalog indicator since the economy's previous reported year.
+
+    Takes the in-scope export rows in wide form (see `in_scope_wide`)."""
+    cells = wide_cell_means(in_scope_wide)
     w = Window.partitionBy("country_code", "indicator_code").orderBy("year")
     lagged = cells.withColumns({"prev_year": F.lag("year").over(w), "prev_value": F.lag("value").over(w)})
     return lagged.where(F.col("prev_year").isNotNull()).select(
@@ -40,9 +55,11 @@ def indicator_changes(in_scope: DataFrame) -> DataFrame:
     )
 
 
-def latest_indicator_values(long: DataFrame) -> DataFrame:
-    """Most recent reported value of each indicator per economy (aggregates included)."""
-    cells = cell_means(long)
+def latest_indicator_values(catalog_wide: DataFrame) -> DataFrame:
+    """Most recent reported value of each indicator per economy (aggregates included).
+
+    Takes the catalog export rows in wide form (see `catalog_rows`)."""
+    cells = wide_cell_means(catalog_wide)
     return cells.groupBy("country_code", "indicator_code").agg(
         F.max("year").alias("latest_year"),
         F.max_by("value", "year").alias("latest_value"),
@@ -50,10 +67,12 @@ def latest_indicator_values(long: DataFrame) -> DataFrame:
     )
 
 
-def interpolate_missing_years(in_scope: DataFrame) -> DataFrame:
+def interpolate_missing_years(in_scope_wide: DataFrame) -> DataFrame:
     """Each series from its first to its last reported year, gaps filled by
-    straight-line interpolation between the neighbouring reported years."""
-    cells = cell_means(in_scope)
+    straight-line interpolation between the neighbouring reported years.
+
+    Takes the in-scope export rows in wide form (see `in_scope_wide`)."""
+    cells = wide_cell_means(in_scope_wide)
     w = Window.partitionBy("country_code", "indicator_code").orderBy("year")
     spans = cells.withColumns({"next_year": F.lead("year").over(w), "next_value": F.lead("value").over(w)})
     last = F.coalesce(F.col("next_year") - 1, F.col("year"))
@@ -93,8 +112,14 @@ def indicator_coverage(series: DataFrame, meta: DataFrame) -> DataFrame:
     The metadata table has a fixed size (one row per described code), so it
     is broadcast explicitly.
     """
-    counts = export_cells(series).groupBy("indicator_code", "year").agg(
-        F.count_distinct("country_code").alias("economies"), F.count(F.lit(1)).alias("cells")
+    years = year_columns(series)
+    # Non-NULL cells per (indicator, economy) and year, one row per export row
+    # pair; each pair counts as one economy for the years it fills.
+    per_pair = series.groupBy("indicator_code", "country_code").agg(*[F.count(y).alias(y) for y in years])
+    cells = F.array(*[F.struct(F.lit(int(y[1:])).alias("year"), F.col(y).alias("n")) for y in years])
+    filled = per_pair.select("indicator_code", F.inline(cells)).where(F.col("n") > 0)
+    counts = filled.groupBy("indicator_code", "year").agg(
+        F.count(F.lit(1)).alias("economies"), F.sum("n").alias("cells")
     )
     topics = F.broadcast(meta.select(F.col("series_code").alias("indicator_code"), "topic"))
     return counts.join(topics, "indicator_code", "left").select("indicator_code", "year", "economies", "cells", "topic")
@@ -108,8 +133,14 @@ def approx_economies_per_indicator(series: DataFrame, rsd: float = 0.01) -> Data
 
 
 def indicator_duplicate_cells(series: DataFrame) -> DataFrame:
-    """Cells given more than once, with how many distinct values they carry."""
-    out = export_cells(series).groupBy("country_code", "indicator_code", "year").agg(
+    """Cells given more than once, with how many distinct values they carry.
+
+    A cell can repeat only where its (economy, indicator) export row repeats,
+    so only rows of repeated keys are unpivoted and shuffled per cell.
+    """
+    keys = ["country_code", "indicator_code"]
+    repeated = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*keys)
+    out = export_cells(semi_join(series, repeated, keys)).groupBy("country_code", "indicator_code", "year").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("min_value"),

@@ -98,12 +98,14 @@ def late_revision_report(ordered: DataFrame, block_rows: int = 1 << 20) -> DataF
 def revision_redeliveries(revisions: DataFrame) -> DataFrame:
     """Revision ids delivered more than once, and whether all copies are identical."""
     cols = [f.name for f in INDICATOR_REVISIONS_SCHEMA.fields if f.name in revisions.columns]
+    # All copies are identical exactly when the smallest and largest whole row
+    # agree (NULL-safe); unlike a distinct count this pre-aggregates per task.
+    row = F.struct(*cols)
     out = revisions.groupBy("revision_id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct(F.struct(*cols)).alias("variants"),
+        F.count(F.lit(1)).alias("deliveries"), F.min(row).alias("lo"), F.max(row).alias("hi")
     )
     return out.where(F.col("deliveries") > 1).select(
-        "revision_id", "deliveries", (F.col("variants") == 1).alias("identical")
+        "revision_id", "deliveries", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 
 

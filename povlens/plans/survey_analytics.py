@@ -219,7 +219,12 @@ def country_name_conflicts(raw: DataFrame, country_dim: DataFrame) -> DataFrame:
 def survey_exact_duplicates(raw: DataFrame) -> DataFrame:
     """Sets of rows identical in every column (NULL equal to NULL), with their size."""
     cols = [f.name for f in POVERTY_ESTIMATES_SCHEMA.fields if f.name in raw.columns]
-    groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    # Only rows whose 64-bit content hash occurs twice can be copies: the first
+    # shuffle moves one hash per row, the exact grouping only candidate rows.
+    hashed = raw.withColumn("__h", F.xxhash64(*cols))
+    repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("__h")
+    candidates = hashed.join(repeated, "__h", "left_semi")
+    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return groups.select(
         "country_code",
         "survey_year",

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from povlens.catalog import DECILES, SURVEY_COLUMNS, SURVEY_DROPPED, SURVEY_KEY
-from povlens.functions.scalar import to_int
-from povlens.operators.relational import lookup_join, sort_natural
+from povlens.functions.scalar import extract_number, to_int
+from povlens.operators.relational import lookup_join
 from povlens.operators.reshape import unpivot
 from povlens.sources.io import ORDER_FILE, ORDER_ROW, input_order, require_columns
 
@@ -76,8 +76,14 @@ def decile(clean: DataFrame) -> DataFrame:
 
 
 def decile_for_export(decile_df: DataFrame) -> DataFrame:
-    """Decile rows ordered by decile number read as a number (decile2 before decile10)."""
-    return sort_natural(decile_df, "name")
+    """Decile rows ordered by decile number read as a number (decile2 before decile10).
+
+    The survey key follows as a secondary sort key: a sort on ten distinct
+    values alone would range-partition the table into at most ten tasks.
+    """
+    return decile_df.orderBy(
+        extract_number(F.col("name")).asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in SURVEY_KEY]
+    )
 
 
 def key_decile_means(clean: DataFrame) -> DataFrame:
