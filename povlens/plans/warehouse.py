@@ -104,27 +104,52 @@ def build_tables(spark: SparkSession, raw: RawExports, out_dir: str, quarantine:
         paths[name] = path
         return spark.read.parquet(path)
 
-    if quarantine:
-        put("survey_quarantine", sv.quarantine_reasons(poverty))
-        clean = put("surveys_clean", sv.surveys_clean(sv.rows_fit_for_clean(poverty)))
-    else:
-        clean = put("surveys_clean", sv.surveys_clean(poverty))
     d = Derived(raw)
-    region = put("region_dimension", d.region_dimension())
-    country = put("country_dimension", d.country_dimension())
-    put("survey", sv.survey(clean))
-    put("decile", sv.decile_for_export(sv.decile(clean)))
-    put("indicators_long", ind.indicators_long(series))
-    in_scope = put("indicators_in_scope", ind.in_scope_from_series(series, poverty))
-    for topic in ("demography", "economy", "education", "employment", "health"):
-        put(topic, ind.topic_table(in_scope, topic))
-    put("life_expectancy", ind.life_expectancy(in_scope))
-    put("population", ind.population(in_scope))
-    put("country_indicators", ind.country_indicators(in_scope, country, region))
-    put("poverty_surveys", sv.poverty_surveys(clean, country, region))
+    fit = sv.rows_fit_for_clean(poverty) if quarantine else poverty
+    first = {
+        "surveys_clean": sv.surveys_clean(fit),
+        "region_dimension": d.region_dimension(),
+        "country_dimension": d.country_dimension(),
+        "indicators_long": ind.indicators_long(series),
+        "indicators_in_scope": ind.in_scope_from_series(series, poverty),
+    }
+    if quarantine:
+        first["survey_quarantine"] = sv.quarantine_reasons(poverty)
+    done = write_concurrently(first, put)
+    clean, region, country, in_scope = (
+        done["surveys_clean"],
+        done["region_dimension"],
+        done["country_dimension"],
+        done["indicators_in_scope"],
+    )
+    second = {t: ind.topic_table(in_scope, t) for t in ("demography", "economy", "education", "employment", "health")}
+    second.update(
+        {
+            "survey": sv.survey(clean),
+            "decile": sv.decile_for_export(sv.decile(clean)),
+            "life_expectancy": ind.life_expectancy(in_scope),
+            "population": ind.population(in_scope),
+            "country_indicators": ind.country_indicators(in_scope, country, region),
+            "poverty_surveys": sv.poverty_surveys(clean, country, region),
+        }
+    )
+    write_concurrently(second, put)
     return paths
 
 
+def write_concurrently(tables: dict[str, DataFrame], put, threads: int = 8) -> dict[str, DataFrame]:
+    """Runs independent table writes as concurrent Spark jobs; returns name -> read-back.
+
+    Each write is its own job, so small tables no longer wait for each other;
+    the first failure is raised after all writes have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(threads, len(tables))) as pool:
+        futures = {name: pool.submit(put, name, df) for name, df in tables.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def build_warehouse(
     spark: SparkSession, raw: RawExports, out_dir: str, database: str | None = None, quarantine: bool = False
 ) -> DataFrame:
@@ -168,12 +193,16 @@ EXPORTED = TOPICS + ("region_dimension", "country_dimension", "survey", "decile"
 def export_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Writes each table as a header CSV folder and returns (table_name,
     row_count) counted from what reads back with the table's schema."""
-    parts = []
-    for name, df in tables.items():
+    def put(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{name}"
         write_csv(df, path)
-        back = read_csv(spark, path, df.schema)
-        parts.append(back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+        return read_csv(spark, path, df.schema)
+
+    backs = write_concurrently(tables, put)
+    parts = [
+        back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, back in backs.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -236,7 +265,10 @@ def load_csv_exports(spark: SparkSession, poverty_csv: str, series_csv: str, out
         "indicator_series": read_csv_typed(spark, series_csv, INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN),
     }
     if out_dir:
-        for name, df in list(tables.items()):
+
+        def put(name: str, df: DataFrame) -> DataFrame:
             write_parquet(df, f"{out_dir}/{name}")
-            tables[name] = spark.read.parquet(f"{out_dir}/{name}")
+            return spark.read.parquet(f"{out_dir}/{name}")
+
+        tables = write_concurrently(tables, put)
     return tables
