@@ -327,7 +327,7 @@ def revision_value_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_schema_validation(spark: SparkSession, root: str) -> DataFrame:
-    raw = wh.RawExports(spark, root)
+    raw = wh.RawExports(spark, root, validate=False)
     return raw_schema_problems(spark, raw.poverty_estimates(), raw.indicator_series())
 
 

@@ -31,18 +31,33 @@ STORED_TABLES = ("country_indicators", "poverty_surveys", "region")
 
 @dataclass
 class RawExports:
-    """The raw exports, read from a folder holding one Parquet table per name."""
+    """The raw exports, read from a folder holding one Parquet table per name.
+
+    With `validate=True` (the default) the two main exports are checked against
+    their declared schemas when first read; the check reads only file footers.
+    """
 
     spark: SparkSession
     root: str
+    validate: bool = True
+
+    def _checked(self) -> None:
+        if self.validate and not getattr(self, "_validated", False):
+            assert_raw_schemas(
+                read_table(self.spark, self.root, "poverty_estimates"),
+                read_table(self.spark, self.root, "indicator_series"),
+            )
+            self._validated = True
 
     def poverty_estimates(self) -> DataFrame:
+        self._checked()
         return read_table(self.spark, self.root, "poverty_estimates")
 
     def poverty_in_order(self) -> DataFrame:
         return with_input_order(self.poverty_estimates())
 
     def indicator_series(self) -> DataFrame:
+        self._checked()
         return read_table(self.spark, self.root, "indicator_series")
 
     def indicator_revisions(self) -> DataFrame:
@@ -272,3 +287,25 @@ def load_csv_exports(spark: SparkSession, poverty_csv: str, series_csv: str, out
 
         tables = write_concurrently(tables, put)
     return tables
+
+
+def apply_revisions_to_stored(spark: SparkSession, table: str, revisions: DataFrame, base: str) -> DataFrame:
+    """Upserts the latest revisions into the stored long table `table`.
+
+    The revised table is written as a new version under `base` and the catalog
+    name is pointed at it; revisions matching no row go to a side table
+    `<base>/unmatched/v=<n>`. Applying the same feed again yields the same
+    values. Returns the unmatched revisions.
+    """
+    from povlens.plans.revisions import apply_revisions, latest_revisions
+
+    current = spark.table(table)
+    location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r[0] == "Location"]
+    path = location[0][1] if location else ""
+    version = int(path.rsplit("v=", 1)[1]) + 1 if "/v=" in path else 1
+    revised, unmatched = apply_revisions(current, latest_revisions(revisions))
+    new_path = f"{base}/v={version}"
+    write_parquet(revised, new_path)
+    write_parquet(unmatched, f"{base}/unmatched/v={version}")
+    register_table(spark, table, new_path)
+    return spark.read.parquet(f"{base}/unmatched/v={version}")

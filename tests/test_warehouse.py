@@ -116,3 +116,35 @@ def test_quarantine_build_keeps_bad_rows_out(spark, raw, tmp_path):
     reasons = spark.read.parquet(paths["survey_quarantine"]).groupBy("reason").count().collect()
     counts = {r.reason: r["count"] for r in reasons}
     assert counts["null_year"] == 2 and counts["null_pop"] == 1
+
+
+def test_revisions_upsert_into_stored_long_table(spark, raw, tmp_path, data_dir):
+    from povlens.plans.indicators import indicators_long
+    from povlens.plans.revisions import apply_revisions, latest_revisions
+    from povlens.sources.io import load_table
+
+    long = indicators_long(raw.indicator_series())
+    load_table(long, "povtest_long", str(tmp_path / "long" / "v=0"))
+    feed = raw.indicator_revisions()
+    unmatched = wh.apply_revisions_to_stored(spark, "povtest_long", feed, str(tmp_path / "long"))
+    once = spark.table("povtest_long")
+    expected, expected_unmatched = apply_revisions(long, latest_revisions(feed))
+    assert once.count() == long.count()
+    assert once.exceptAll(expected).count() == 0 and expected.exceptAll(once).count() == 0
+    assert unmatched.count() == expected_unmatched.count()
+    wh.apply_revisions_to_stored(spark, "povtest_long", feed, str(tmp_path / "long"))
+    twice = spark.table("povtest_long")
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_csv_load_rejects_file_with_other_header(spark, tmp_path):
+    from povlens.catalog import INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN
+    from povlens.sources.io import read_csv_typed
+
+    folder = tmp_path / "series"
+    folder.mkdir()
+    # Made-up export files; the second lost its indicator_name column.
+    (folder / "a.csv").write_text("country_name,country_code,indicator_name,indicator_code,y2015\nAlpha,AAA,GDP,NY.GDP.MKTP.CD,1.5\n")
+    (folder / "b.csv").write_text("country_name,country_code,indicator_code,y2015\nBeta,BBB,NY.GDP.MKTP.CD,2.5\n")
+    with pytest.raises(Exception):
+        read_csv_typed(spark, str(folder), INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN).collect()
