@@ -11,19 +11,6 @@ from povlens.plans.indicators import INDICATORS_IN_SCOPE_SQL, INDICATORS_LONG_SQ
 from povlens.plans.surveys import truncated_year
 from povlens.sources.validation import year_columns
 
-CELL = ("country_code", "indicator_code", "Year")
-
-
-def cell_means(long: DataFrame) -> DataFrame:
-    """One value per (country, indicator, year): the mean of its non-NULL values."""
-    return (
-        long.where(F.col("Value").isNotNull())
-        .groupBy(*CELL)
-        .agg(F.avg("Value").alias("value"))
-        .withColumnRenamed("Year", "year")
-    )
-
-
 def wide_cell_means(wide: DataFrame) -> DataFrame:
     """Per (country, indicator, year) the mean of the non-NULL cells, from wide rows.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from povlens.catalog import INDICATOR_REVISIONS_SCHEMA
 from povlens.operators.relational import semi_join
-from povlens.plans.indicator_analytics import restrict_to_pairs
-from povlens.plans.indicators import INDICATORS_LONG_SQL, unpivot_years
+from povlens.plans.indicator_analytics import restrict_to_pairs, wide_cell_means
+from povlens.plans.indicators import INDICATORS_LONG_SQL
 from povlens.sources.io import ORDER_FILE, ORDER_ROW
 
 REV_KEY = ("country_code", "indicator_code", "year")
@@ -112,12 +112,7 @@ def revision_redeliveries(revisions: DataFrame) -> DataFrame:
 def revision_value_changes(latest: DataFrame, series: DataFrame) -> DataFrame:
     """Each latest revision next to the export's mean value for that cell."""
     rows = restrict_to_pairs(series, latest)
-    cells = (
-        unpivot_years(rows)
-        .where(F.col("Value").isNotNull())
-        .groupBy("country_code", "indicator_code", F.col("Year").alias("year"))
-        .agg(F.avg("Value").alias("old_value"))
-    )
+    cells = wide_cell_means(rows).withColumnRenamed("value", "old_value")
     pairs = rows.select("country_code", "indicator_code").distinct()
     matched = semi_join(latest, pairs, ["country_code", "indicator_code"])
     joined = matched.join(cells, list(REV_KEY), "left")

@@ -18,6 +18,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "128MB",
+    # Size estimates start from compressed Parquet bytes; scaling them keeps
+    # the static broadcast check an upper bound on the in-memory size.
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -193,11 +193,6 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def quote_name(name: str) -> str:
-    """Backtick-quotes a column name holding dots, spaces or other symbols."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:
