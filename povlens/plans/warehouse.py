@@ -24,7 +24,7 @@ from povlens.sources.io import (
     write_csv,
     write_parquet,
 )
-from povlens.sources.validation import assert_raw_schemas
+from povlens.sources.validation import assert_poverty_schema, assert_raw_schemas, assert_series_schema
 
 STORED_TABLES = ("country_indicators", "poverty_surveys", "region")
 
@@ -34,31 +34,27 @@ class RawExports:
     """The raw exports, read from a folder holding one Parquet table per name.
 
     With `validate=True` (the default) the two main exports are checked against
-    their declared schemas when first read; the check reads only file footers.
+    their declared schemas whenever read; the check reads only file footers.
     """
 
     spark: SparkSession
     root: str
     validate: bool = True
 
-    def _checked(self) -> None:
-        if self.validate and not getattr(self, "_validated", False):
-            assert_raw_schemas(
-                read_table(self.spark, self.root, "poverty_estimates"),
-                read_table(self.spark, self.root, "indicator_series"),
-            )
-            self._validated = True
-
     def poverty_estimates(self) -> DataFrame:
-        self._checked()
-        return read_table(self.spark, self.root, "poverty_estimates")
+        df = read_table(self.spark, self.root, "poverty_estimates")
+        if self.validate:
+            assert_poverty_schema(df)
+        return df
 
     def poverty_in_order(self) -> DataFrame:
         return with_input_order(self.poverty_estimates())
 
     def indicator_series(self) -> DataFrame:
-        self._checked()
-        return read_table(self.spark, self.root, "indicator_series")
+        df = read_table(self.spark, self.root, "indicator_series")
+        if self.validate:
+            assert_series_schema(df)
+        return df
 
     def indicator_revisions(self) -> DataFrame:
         return read_table(self.spark, self.root, "indicator_revisions")

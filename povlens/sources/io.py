@@ -126,12 +126,12 @@ def read_csv_typed(
     numeric column into a string column or become NaN; each column is then cast
     to its declared type. Columns matching `extra_double_pattern` (year columns
     of the wide export) are cast to double as well. A header lacking a declared
-    column raises :class:`MissingColumnsError`; every file's header is checked
-    against the first one, so a file with other columns fails the load.
+    column raises :class:`MissingColumnsError`. Column names come from the
+    first file's header; a later file with fewer fields per row fails the load
+    (FAILFAST) instead of shifting values into the wrong columns.
     """
     raw = spark.read.options(
         header="true",
-        enforceSchema="false",
         inferSchema="false",
         quote='"',
         escape='"',

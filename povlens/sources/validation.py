@@ -69,9 +69,20 @@ def raw_schema_problems(spark: SparkSession, poverty: DataFrame, series: DataFra
     return spark.createDataFrame(rows, PROBLEM_SCHEMA)
 
 
-def assert_raw_schemas(poverty: DataFrame, series: DataFrame) -> None:
-    """Stops a build when a required column is missing or mistyped; extras pass."""
-    rows = poverty_estimates_problems(poverty.schema) + indicator_series_problems(series.schema)
+def _raise_fatal(rows: list[tuple]) -> None:
     fatal = [r for r in rows if r[2] in ("missing", "type")]
     if fatal:
         raise SchemaMismatchError(f"raw exports do not match their declared schemas: {fatal}")
+
+
+def assert_poverty_schema(poverty: DataFrame) -> None:
+    _raise_fatal(poverty_estimates_problems(poverty.schema))
+
+
+def assert_series_schema(series: DataFrame) -> None:
+    _raise_fatal(indicator_series_problems(series.schema))
+
+
+def assert_raw_schemas(poverty: DataFrame, series: DataFrame) -> None:
+    """Stops a build when a required column is missing or mistyped; extras pass."""
+    _raise_fatal(poverty_estimates_problems(poverty.schema) + indicator_series_problems(series.schema))

@@ -148,3 +148,22 @@ def test_csv_load_rejects_file_with_other_header(spark, tmp_path):
     (folder / "b.csv").write_text("country_name,country_code,indicator_code,y2015\nBeta,BBB,NY.GDP.MKTP.CD,2.5\n")
     with pytest.raises(Exception):
         read_csv_typed(spark, str(folder), INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN).collect()
+
+
+def test_csv_load_edge_files(spark, tmp_path):
+    from povlens.catalog import INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN
+    from povlens.sources.io import read_csv_typed
+
+    # Made-up export: quoted numbers, a doubled quote and a trailing unnamed column.
+    folder = tmp_path / "quoted"
+    folder.mkdir()
+    (folder / "a.csv").write_text(
+        'country_name,country_code,indicator_name,indicator_code,y2015,\n'
+        '"The ""Isles""",AAA,"GDP, current","NY.GDP.MKTP.CD","1.5",\n'
+    )
+    r = read_csv_typed(spark, str(folder), INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN).first()
+    assert (r.country_name, r.indicator_name, r.y2015) == ('The "Isles"', "GDP, current", 1.5)
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    (empty / "a.csv").write_text("country_name,country_code,indicator_name,indicator_code,y2015\n")
+    assert read_csv_typed(spark, str(empty), INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN).count() == 0

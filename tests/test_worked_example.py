@@ -132,3 +132,34 @@ def test_regional_statistics_and_profile(spark, root):
     assert (g.q25, g.q50, g.q75) == (32.5, 55.0, 77.5)
     assert prof["min_female_labor_force"].null_percentage == 50.0
     assert prof["region_name"].avg is None
+
+
+def test_first_seen_follows_file_then_row_order(spark, tmp_path):
+    """Two made-up export files: names in the first file (by path) win, whatever
+    order the rows sit in later files or shuffles."""
+    import os
+
+    from builders import poverty_rows
+    from povlens.catalog import POVERTY_ESTIMATES_SCHEMA
+
+    import shutil
+
+    folder = tmp_path / "poverty_estimates.parquet"
+    folder.mkdir()
+    part_a = [dict(region_code="R1", region_name="North ", country_code="AAA", country_name="Alpha", survey_year=2011.0)]
+    part_b = [
+        dict(region_code="R1", region_name="NORTH", country_code="AAA", country_name="Alpha (former)", survey_year=2012.0),
+        dict(region_code="R2", region_name=None, country_code="BBB", country_name=None, survey_year=2012.0),
+        dict(region_code="R2", region_name="South", country_code="BBB", country_name="Beta", survey_year=2013.0),
+    ]
+    for name, part in (("part-b", part_b), ("part-a", part_a)):
+        staging = tmp_path / f"staging-{name}"
+        spark.createDataFrame(poverty_rows(part), POVERTY_ESTIMATES_SCHEMA).coalesce(1).write.parquet(str(staging))
+        written = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
+        shutil.copy(staging / written, folder / f"{name}.parquet")
+    root = str(tmp_path)
+    assert sorted(os.listdir(folder)) == ["part-a.parquet", "part-b.parquet"]
+    regions = {r.region_code: r.region_name for r in jobs.region_dimension(spark, root).collect()}
+    countries = {r.country_code: r.country_name for r in jobs.country_dimension(spark, root).collect()}
+    assert regions == {"R1": "North ", "R2": None}
+    assert countries == {"AAA": "Alpha", "BBB": None}
