@@ -416,3 +416,15 @@ def headcount_model(spark: SparkSession, root: str) -> DataFrame:
 
 def gdp_per_capita(spark: SparkSession, root: str) -> DataFrame:
     return an.gdp_per_capita(_d(spark, root).country_indicators())
+
+
+def regional_poverty_gap(spark: SparkSession, root: str) -> DataFrame:
+    return sa.regional_poverty_gap(_poverty(spark, root))
+
+
+def comparable_spells(spark: SparkSession, root: str) -> DataFrame:
+    return sa.comparable_spells(_poverty(spark, root))
+
+
+def survey_revision_diff(spark: SparkSession, root: str) -> DataFrame:
+    return sa.survey_revision_diff(wh.RawExports(spark, root).poverty_in_order())

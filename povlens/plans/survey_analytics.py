@@ -384,3 +384,180 @@ FROM poverty_estimates
 GROUP BY {", ".join(f.name for f in POVERTY_ESTIMATES_SCHEMA.fields)}
 HAVING count(*) >= 2
 """
+
+
+def regional_poverty_gap(raw: DataFrame, line: float = 2.15) -> DataFrame:
+    """Population-weighted mean poverty gap and severity per region and reporting
+    year at one line, from national estimates.
+
+    Each economy-year first becomes one value (means over welfare types,
+    repeats and revisions), so an economy with many rows weighs by its
+    population only.
+    """
+    rows = raw.where(
+        (F.col("reporting_level") == "national")
+        & (F.col("poverty_line") == F.lit(float(line)))
+        & F.col("poverty_gap").isNotNull()
+        & F.col("reporting_pop").isNotNull()
+    )
+    per_country = rows.groupBy("country_code", "reporting_year").agg(
+        F.avg("poverty_gap").alias("gap"),
+        F.avg("poverty_severity").alias("severity"),
+        F.avg("reporting_pop").alias("pop"),
+        F.min("region_code").alias("region_code"),
+    )
+    out = per_country.groupBy("region_code", "reporting_year").agg(
+        F.count(F.lit(1)).alias("economies"),
+        F.sum("pop").alias("population"),
+        F.sum(F.col("gap") * F.col("pop")).alias("gap_weighted"),
+        F.sum(F.when(F.col("severity").isNotNull(), F.col("severity") * F.col("pop"))).alias("sev_weighted"),
+        F.sum(F.when(F.col("severity").isNotNull(), F.col("pop"))).alias("sev_pop"),
+    )
+    return out.select(
+        "region_code",
+        "reporting_year",
+        "economies",
+        "population",
+        F.try_divide(F.col("gap_weighted"), F.col("population")).alias("poverty_gap"),
+        F.try_divide(F.col("sev_weighted"), F.col("sev_pop")).alias("poverty_severity"),
+    )
+
+
+def comparable_spells(raw: DataFrame) -> DataFrame:
+    """Runs of consecutive national surveys of one economy and welfare type that
+    share a comparability group, with the Gini change across each run.
+
+    Survey years are ordered per (economy, welfare type); a new run starts
+    whenever the comparability group differs from the previous survey year's.
+    """
+    series = ("country_code", "welfare_type")
+    years = (
+        raw.where((F.col("reporting_level") == "national") & F.col("survey_comparability").isNotNull())
+        .groupBy(*series, "survey_year")
+        .agg(F.min("survey_comparability").alias("comparability"), F.avg("gini").alias("gini"))
+    )
+    w = Window.partitionBy(*series).orderBy("survey_year")
+    flagged = years.withColumn(
+        "__new", F.coalesce((F.lag("comparability").over(w) != F.col("comparability")).cast("int"), F.lit(1))
+    )
+    runs = flagged.withColumn("__run", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    spells = runs.groupBy(*series, "__run").agg(
+        F.first("comparability").alias("survey_comparability"),
+        F.min("survey_year").alias("first_year"),
+        F.max("survey_year").alias("last_year"),
+        F.count(F.lit(1)).alias("surveys"),
+        F.min_by("gini", "survey_year").alias("first_gini"),
+        F.max_by("gini", "survey_year").alias("last_gini"),
+    )
+    return spells.select(
+        *series,
+        "survey_comparability",
+        "first_year",
+        "last_year",
+        "surveys",
+        "first_gini",
+        "last_gini",
+        (F.col("last_gini") - F.col("first_gini")).alias("gini_change"),
+    )
+
+
+_REVISION_KEY = ("country_code", "survey_year", "survey_acronym", "welfare_type", "survey_coverage", "reporting_level", "poverty_line")
+
+
+def survey_revision_diff(ordered: DataFrame) -> DataFrame:
+    """Estimate rows that revise the first-delivered row of the same survey and
+    line: their Gini or headcount differs from it. Exact repeats are not listed.
+
+    `ordered` carries the scan's input order (see `with_input_order`); the
+    first row per key is a `min_by` aggregation, joined back null-safely on
+    the key (a survey acronym may be NULL).
+    """
+    from povlens.sources.io import input_order
+
+    keyed = ordered.select(*_REVISION_KEY, "gini", "headcount", input_order().alias("__order"))
+    first = keyed.groupBy(*_REVISION_KEY).agg(
+        F.min_by(F.struct("gini", "headcount", "__order"), "__order").alias("__first")
+    )
+    first = first.select(*[F.col(k).alias(f"__k_{k}") for k in _REVISION_KEY], "__first")
+    cond = None
+    for k in _REVISION_KEY:
+        c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = c if cond is None else cond & c
+    joined = keyed.join(first, cond, "inner")
+    later = joined.where(
+        (F.col("__order") != F.col("__first.__order"))
+        & ~(
+            F.col("gini").eqNullSafe(F.col("__first.gini"))
+            & F.col("headcount").eqNullSafe(F.col("__first.headcount"))
+        )
+    )
+    return later.select(
+        "country_code",
+        "survey_year",
+        "survey_acronym",
+        "welfare_type",
+        "poverty_line",
+        F.col("__first.gini").alias("first_gini"),
+        F.col("gini").alias("revised_gini"),
+        (F.col("gini") - F.col("__first.gini")).alias("gini_change"),
+        F.col("__first.headcount").alias("first_headcount"),
+        F.col("headcount").alias("revised_headcount"),
+        (F.col("headcount") - F.col("__first.headcount")).alias("headcount_change"),
+    )
+
+
+REGIONAL_POVERTY_GAP_SQL = """
+WITH c AS (
+  SELECT country_code, reporting_year, avg(poverty_gap) AS gap, avg(poverty_severity) AS severity,
+         avg(reporting_pop) AS pop, min(region_code) AS region_code
+  FROM poverty_estimates
+  WHERE reporting_level = 'national' AND poverty_line = 2.15 AND poverty_gap IS NOT NULL
+    AND reporting_pop IS NOT NULL
+  GROUP BY country_code, reporting_year
+)
+SELECT region_code, reporting_year, count(*) AS economies, sum(pop) AS population,
+       sum(gap * pop) / NULLIF(sum(pop), 0) AS poverty_gap,
+       sum(severity * pop) FILTER (WHERE severity IS NOT NULL)
+         / NULLIF(sum(pop) FILTER (WHERE severity IS NOT NULL), 0) AS poverty_severity
+FROM c GROUP BY region_code, reporting_year
+"""
+
+COMPARABLE_SPELLS_SQL = """
+WITH y AS (
+  SELECT country_code, welfare_type, survey_year, min(survey_comparability) AS comparability, avg(gini) AS gini
+  FROM poverty_estimates
+  WHERE reporting_level = 'national' AND survey_comparability IS NOT NULL
+  GROUP BY country_code, welfare_type, survey_year
+), f AS (
+  SELECT *, coalesce(CAST(lag(comparability) OVER w <> comparability AS INTEGER), 1) AS new_run
+  FROM y WINDOW w AS (PARTITION BY country_code, welfare_type ORDER BY survey_year)
+), r AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY country_code, welfare_type ORDER BY survey_year
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f
+)
+SELECT country_code, welfare_type, min(comparability) AS survey_comparability,
+       min(survey_year) AS first_year, max(survey_year) AS last_year, count(*) AS surveys,
+       arg_min(struct_pack(g := gini), survey_year).g AS first_gini,
+       arg_max(struct_pack(g := gini), survey_year).g AS last_gini,
+       arg_max(struct_pack(g := gini), survey_year).g - arg_min(struct_pack(g := gini), survey_year).g AS gini_change
+FROM r GROUP BY country_code, welfare_type, run
+"""
+
+SURVEY_REVISION_DIFF_SQL = """
+WITH o AS (
+  SELECT country_code, survey_year, survey_acronym, welfare_type, survey_coverage, reporting_level,
+         poverty_line, gini, headcount, row_number() OVER () AS rn
+  FROM poverty_estimates
+), k AS (
+  SELECT *, first_value(struct_pack(g := gini, h := headcount, rn := rn)) OVER (
+           PARTITION BY country_code, survey_year, survey_acronym, welfare_type, survey_coverage,
+                        reporting_level, poverty_line ORDER BY rn) AS f
+  FROM o
+)
+SELECT country_code, survey_year, survey_acronym, welfare_type, poverty_line,
+       f.g AS first_gini, gini AS revised_gini, gini - f.g AS gini_change,
+       f.h AS first_headcount, headcount AS revised_headcount, headcount - f.h AS headcount_change
+FROM k
+WHERE rn <> f.rn AND NOT (gini IS NOT DISTINCT FROM f.g AND headcount IS NOT DISTINCT FROM f.h)
+"""
