@@ -374,7 +374,7 @@ def adhoc_sql_over_warehouse(spark: SparkSession, root: str, text: str = EXAMPLE
 
 # Bumped whenever a stream's state layout changes, so a rerun never resumes
 # from a checkpoint written by an incompatible version of the job.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def revision_stream_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,11 @@ Two jobs:
   (economy, indicator, year). A streaming aggregation holds, per cell, the
   winning revision and the set of revision ids seen, so late rows still win
   when their publication time is latest and redeliveries never count twice.
-  Each micro-batch's updated cells are upserted into a versioned Parquet
-  table.
+  Each micro-batch writes only the cells it changed; the table is read by
+  taking every cell from the newest batch that touched it (merge on read),
+  and every few batches the changes are folded into a compacted snapshot.
+  A micro-batch therefore costs in proportion to its own changes, not to
+  the size of the table.
 * `revisions_per_day` counts distinct revisions, economies and withdrawals
   per publication day. Redeliveries are dropped by a watermarked
   deduplication on the revision id (46 days, above the feed's 45-day lateness
@@ -53,30 +56,50 @@ def revision_stream(
     return reader.parquet(folder)
 
 
-def _versions(spark: SparkSession, base: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{base}/versions")
+        return spark.read.parquet(path)
     except Exception:
         return None
 
 
-def latest_version(spark: SparkSession, base: str, before: int | None = None) -> int | None:
-    """The newest committed table version (optionally older than `before`)."""
-    v = _versions(spark, base)
-    if v is None:
+def _resolve(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame | None:
+    """The maintained table as of micro-batch `upto` (or the newest): the latest
+    compacted snapshot plus every later batch's changed cells, each cell taken
+    from the newest batch that touched it."""
+    snapshots = _read_or_none(spark, f"{base}/snapshot")
+    snap_id = None
+    if snapshots is not None:
+        ids = snapshots.select("upto").distinct()
+        if upto is not None:
+            ids = ids.where(F.col("upto") <= upto)
+        snap_id = ids.agg(F.max("upto")).first()[0]
+    parts = []
+    if snap_id is not None:
+        parts.append(
+            snapshots.where(F.col("upto") == snap_id).drop("upto").withColumn("batch", F.lit(snap_id).cast("long"))
+        )
+    updates = _read_or_none(spark, f"{base}/updates")
+    if updates is not None:
+        later = updates.withColumn("batch", F.col("batch").cast("long"))
+        if snap_id is not None:
+            later = later.where(F.col("batch") > snap_id)
+        if upto is not None:
+            later = later.where(F.col("batch") <= upto)
+        parts.append(later)
+    if not parts:
         return None
-    if before is not None:
-        v = v.where(F.col("batch_id") < before)
-    row = v.agg(F.max("batch_id")).first()
-    return None if row is None else row[0]
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = merged.groupBy(*REV_KEY).agg(
+        F.max_by(F.struct(*[c for c in LATEST_COLUMNS if c not in REV_KEY]), "batch").alias("row")
+    )
+    return newest.select(*REV_KEY, *[F.col(f"row.{c}").alias(c) for c in LATEST_COLUMNS if c not in REV_KEY])
 
 
 def read_latest_table(spark: SparkSession, base: str) -> DataFrame:
-    """The maintained latest-revision table as of the last committed micro-batch."""
-    v = latest_version(spark, base)
-    if v is None:
-        return spark.createDataFrame([], _LATEST_SCHEMA)
-    return spark.read.parquet(f"{base}/table/v={v}").select(*LATEST_COLUMNS)
+    """The maintained latest-revision table as of the last processed micro-batch."""
+    table = _resolve(spark, base)
+    return table if table is not None else spark.createDataFrame([], _LATEST_SCHEMA)
 
 
 def cell_winners(stream: DataFrame) -> DataFrame:
@@ -89,20 +112,22 @@ def cell_winners(stream: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_latest(base: str):
+COMPACT_EVERY = 20
+
+
+def _upsert_latest(base: str, compact_every: int = COMPACT_EVERY):
+    """Per micro-batch: write only the cells the batch changed (merge on read);
+    every `compact_every` batches fold all changes into a snapshot."""
+
     def upsert(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         changed = updates.select(
             *REV_KEY, "w.value", "w.published_at", "w.revision_id", F.size("ids").cast("long").alias("revisions")
         )
-        prev = latest_version(spark, base, before=batch_id)
-        if prev is None:
-            merged = changed
-        else:
-            current = spark.read.parquet(f"{base}/table/v={prev}")
-            merged = current.join(changed.select(*REV_KEY), list(REV_KEY), "left_anti").unionByName(changed)
-        merged.write.mode("overwrite").parquet(f"{base}/table/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{base}/versions")
+        changed.write.mode("overwrite").parquet(f"{base}/updates/batch={batch_id}")
+        if batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = _resolve(spark, base, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{base}/snapshot/upto={batch_id}")
 
     return upsert
 
@@ -113,13 +138,14 @@ def maintain_latest_revisions(
     glob: str,
     base: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Processes every feed file not yet seen and returns the maintained table."""
     stream = revision_stream(spark, folder, glob, max_files_per_trigger)
     query = (
         cell_winners(stream)
         .writeStream.outputMode("update")
-        .foreachBatch(_upsert_latest(base))
+        .foreachBatch(_upsert_latest(base, compact_every))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()

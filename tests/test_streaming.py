@@ -47,13 +47,13 @@ def feed(tmp_path, data_dir):
 def test_latest_table_survives_restart_and_failure(spark, feed, monkeypatch):
     src, files, watched, base = feed
     arrive(files[:2], watched)
-    srev.maintain_latest_revisions(spark, watched, "*.parquet", base, max_files_per_trigger=1)
+    srev.maintain_latest_revisions(spark, watched, "*.parquet", base, max_files_per_trigger=1, compact_every=2)
 
     real = srev._upsert_latest
     failed = []
 
-    def flaky(b):
-        inner = real(b)
+    def flaky(b, every):
+        inner = real(b, every)
 
         def run(df, batch_id):
             inner(df, batch_id)
@@ -66,14 +66,15 @@ def test_latest_table_survives_restart_and_failure(spark, feed, monkeypatch):
     monkeypatch.setattr(srev, "_upsert_latest", flaky)
     arrive(files[2:], watched)
     with pytest.raises(Exception):
-        srev.maintain_latest_revisions(spark, watched, "*.parquet", base, max_files_per_trigger=1)
+        srev.maintain_latest_revisions(spark, watched, "*.parquet", base, max_files_per_trigger=1, compact_every=2)
     monkeypatch.setattr(srev, "_upsert_latest", real)
-    table = srev.maintain_latest_revisions(spark, watched, "*.parquet", base, max_files_per_trigger=1)
+    table = srev.maintain_latest_revisions(spark, watched, "*.parquet", base, max_files_per_trigger=1, compact_every=2)
 
     got = [tuple(r) for r in table.collect()]
     want = run_sql(os.path.dirname(src), rv.LATEST_REVISIONS_SQL)
     assert failed == [3]
     assert compare(got, want) is None
+    assert os.path.isdir(os.path.join(base, "snapshot", "upto=4"))
 
 
 def test_revisions_per_day_matches_batch_after_restart(spark, feed):
