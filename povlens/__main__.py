@@ -40,7 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.cmd == "list":
-        print("\n".join(_job_names()))
+        for name in _job_names():
+            summary = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {summary[0] if summary else ''}")
         return
 
     from povlens.session import get_session
