@@ -15,6 +15,23 @@ from pyspark.sql import types as T
 # Tokens a raw CSV export may use for a missing value; each becomes NULL.
 MISSING_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "null", "None")
 
+# Further markers that common CSV readers also treat as missing by default.
+MORE_MISSING_TOKENS: tuple[str, ...] = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "NULL",
+    "n/a",
+    "nan",
+)
+
 # Columns that carry the input order of a Parquet scan.
 ORDER_FILE = "_input_file"
 ORDER_ROW = "_input_row"
@@ -152,7 +169,7 @@ def read_csv_typed(
 
         rx = re.compile(extra_double_pattern)
         targets += [(c, T.DoubleType()) for c in header if rx.match(c) and c not in schema.names]
-    tokens = list(MISSING_TOKENS)
+    tokens = list(MISSING_TOKENS + MORE_MISSING_TOKENS)
     cols = []
     for name, dtype in targets:
         c = F.col(f"`{name}`")

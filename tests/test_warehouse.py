@@ -81,7 +81,8 @@ def test_csv_load_turns_tokens_into_nulls(spark, tmp_path):
     # Made-up survey row; NULLs written as the different missing-value tokens.
     values = {f.name: "NA" for f in POVERTY_ESTIMATES_SCHEMA.fields}
     values.update(country_code="AAA", country_name='"Alpha, Rep. "', survey_year="2011.75", reporting_pop="1000",
-                  gini="N/A", decile1="NaN", decile2="null", decile3="None", decile4="", is_interpolated="true",
+                  gini="N/A", decile1="NaN", decile2="null", decile3="None", decile4="", decile5="#N/A",
+                  decile6="nan", decile7="NULL", is_interpolated="true",
                   headcount="0.25")
     line = ",".join(values[f.name] for f in POVERTY_ESTIMATES_SCHEMA.fields)
     (tmp_path / "p").mkdir()
@@ -89,7 +90,7 @@ def test_csv_load_turns_tokens_into_nulls(spark, tmp_path):
     df = read_csv_typed(spark, str(tmp_path / "p"), POVERTY_ESTIMATES_SCHEMA)
     r = df.first()
     assert r.country_name == "Alpha, Rep. " and r.survey_year == 2011.75 and r.headcount == 0.25
-    assert r.gini is None and r.decile1 is None and r.decile2 is None and r.decile3 is None and r.decile4 is None
+    assert r.gini is None and all(r[f"decile{k}"] is None for k in range(1, 8))
     assert r.is_interpolated is True and dict(df.dtypes)["reporting_year"] == "int"
     (tmp_path / "q").mkdir()
     (tmp_path / "q" / "part.csv").write_text("country_code,gini\nAAA,0.3\n", encoding="utf-8")
