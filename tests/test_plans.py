@@ -63,3 +63,25 @@ def test_wide_table_needs_one_aggregation_shuffle(spark, root):
     plan = plan_of(jobs.country_indicators(spark, root))
     shuffles = [line for line in plan.splitlines() if "hashpartitioning(year" in line]
     assert len(shuffles) == 1, shuffles
+
+
+def test_surveys_are_reduced_per_economy_before_joining_weights(spark, root):
+    plan = plan_of(jobs.regional_inequality(spark, root))
+    assert "partial_sum(gini" in plan and "partial_count(gini" in plan
+
+
+def test_duplicate_search_shuffles_hashes_first(spark, root):
+    plan = plan_of(jobs.survey_exact_duplicates(spark, root))
+    assert "xxhash64" in plan and "LeftSemi" in plan
+
+
+def test_duplicate_cells_unpivot_only_repeated_rows(spark, root):
+    tree = plan_of(jobs.indicator_duplicate_cells(spark, root)).split("\n\n")[0]
+    # Parents print above children: the unpivot (Expand) consumes the semi-join's output.
+    assert tree.index("Expand") < tree.index("LeftSemi")
+
+
+def test_first_seen_uses_aggregation_not_window(spark, root):
+    for name in ("region_dimension", "country_dimension"):
+        plan = plan_of(getattr(jobs, name)(spark, root))
+        assert "Window" not in plan and "partial_min_by" in plan, name
