@@ -21,6 +21,8 @@ DEFAULT_CONF: dict[str, str] = {
     # Size estimates start from compressed Parquet bytes; scaling them keeps
     # the static broadcast check an upper bound on the in-memory size.
     "spark.sql.sources.fileCompressionFactor": "4.0",
+    # Spark removes checkpoint files of checkpointed data no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
