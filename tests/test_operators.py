@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from povlens.functions.scalar import concat_label, extract_number, map_values, ratio, to_int
-from povlens.operators.profile import summarize, table_shape
+from povlens.operators.profile import exact_percentiles, summarize, table_shape
 from povlens.operators.relational import (
     dedup_keep_first,
     drop_columns,
@@ -135,3 +135,38 @@ def test_summarize_exact_quantiles_and_nulls(spark):
     one = {r.column_name: r for r in summarize(df.limit(1)).collect()}
     assert one["n"].std is None
     assert [tuple(r) for r in table_shape(df).collect()] == [(7, 3)]
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_percentiles_both_paths_match_percentile(spark, limit):
+    import random
+
+    rng = random.Random(5)
+    rows = [
+        (g, h, rng.choice([None, rng.random() * 100, float(rng.randint(0, 5))]))
+        for g in ("a", "b", None, "c")
+        for h in range(3)
+        for _ in range(rng.randint(1, 60))
+    ] + [("d", 0, None)]
+    df = spark.createDataFrame(rows, "g string, h int, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    for keys in (["g"], ["g", "h"]):
+        def order(r):
+            return tuple((x is None, x if x is not None else 0) for x in r[: len(keys)])
+
+        got = sorted((tuple(r) for r in exact_percentiles(df, keys, "v", probs, in_task_limit=limit).collect()), key=order)
+        want = df.where("v IS NOT NULL").groupBy(*keys).agg(*[F.percentile("v", p) for p in probs])
+        assert len(got) == want.count()
+        for g_row, w_row in zip(got, sorted((tuple(r) for r in want.collect()), key=order)):
+            assert g_row[: len(keys)] == w_row[: len(keys)]
+            assert g_row[len(keys):] == pytest.approx(w_row[len(keys):], rel=1e-12, abs=1e-12)
+
+
+def test_summarize_distributed_quartiles_match(spark, monkeypatch):
+    from povlens.operators import profile
+
+    df = spark.createDataFrame([(float(v), None) for v in (1, 2, 4, 10, 11, 30, 31)], "n double, e double")
+    monkeypatch.setattr(profile, "IN_TASK_QUANTILE_LIMIT", 3)
+    p = {r.column_name: r for r in summarize(df).collect()}
+    assert (p["n"].q25, p["n"].q50, p["n"].q75) == (3.0, 10.0, 20.5)
+    assert p["e"].q50 is None
