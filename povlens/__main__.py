@@ -36,6 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("data_dir")
     build.add_argument("out_dir")
     build.add_argument("--database")
+    build.add_argument(
+        "--quarantine", action="store_true", help="set aside survey rows lacking a year or population instead of failing"
+    )
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
 
@@ -59,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from povlens.plans.warehouse import RawExports, build_warehouse
 
-        build_warehouse(spark, RawExports(spark, args.data_dir), args.out_dir, args.database).show()
+        raw = RawExports(spark, args.data_dir)
+        build_warehouse(spark, raw, args.out_dir, args.database, quarantine=args.quarantine).show()
 
 
 if __name__ == "__main__":

@@ -71,6 +71,15 @@ def test_partitioned_store(spark, raw, tmp_path):
     assert back.exceptAll(ci).count() == 0 and ci.exceptAll(back).count() == 0
     one = wh.read_partitioned_indicators(spark, path, 2015)
     assert one.exceptAll(ci.where("year = 2015")).count() == 0
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain(mode="formatted")
+    import re
+
+    assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = 2015\)\]", buf.getvalue())
 
 
 def test_csv_load_turns_tokens_into_nulls(spark, tmp_path):
