@@ -218,9 +218,15 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str)
 
 
 def entity_tables(d: Derived) -> dict[str, DataFrame]:
-    """The topic and survey entity tables, as written by the CSV export."""
-    in_scope = d.indicators_in_scope()
-    clean = d.surveys_clean()
+    """The topic and survey entity tables, as written by the CSV export.
+
+    The long in-scope rows and the cleaned surveys feed seven and two tables;
+    each is checkpointed once so the raw exports are read once, not per table.
+    """
+    from povlens.session import materialize
+
+    in_scope = materialize(d.indicators_in_scope())
+    clean = materialize(d.surveys_clean())
     tables = {t: ind.topic_table(in_scope, t) for t in ("demography", "economy", "education", "employment", "health")}
     tables["life_expectancy"] = ind.life_expectancy(in_scope)
     tables["population"] = ind.population(in_scope)
