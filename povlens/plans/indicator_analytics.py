@@ -99,12 +99,7 @@ def indicator_coverage(series: DataFrame, meta: DataFrame) -> DataFrame:
     The metadata table has a fixed size (one row per described code), so it
     is broadcast explicitly.
     """
-    years = year_columns(series)
-    # Non-NULL cells per (indicator, economy) and year, one row per export row
-    # pair; each pair counts as one economy for the years it fills.
-    per_pair = series.groupBy("indicator_code", "country_code").agg(*[F.count(y).alias(y) for y in years])
-    cells = F.array(*[F.struct(F.lit(int(y[1:])).alias("year"), F.col(y).alias("n")) for y in years])
-    filled = per_pair.select("indicator_code", F.inline(cells)).where(F.col("n") > 0)
+    filled = filled_pairs(series).drop("country_code")
     counts = filled.groupBy("indicator_code", "year").agg(
         F.count(F.lit(1)).alias("economies"), F.sum("n").alias("cells")
     )
@@ -112,9 +107,20 @@ def indicator_coverage(series: DataFrame, meta: DataFrame) -> DataFrame:
     return counts.join(topics, "indicator_code", "left").select("indicator_code", "year", "economies", "cells", "topic")
 
 
+def filled_pairs(series: DataFrame) -> DataFrame:
+    """(indicator, economy, year, n): non-NULL cells of each indicator and
+    economy per year, n > 0. Built per export row pair (one shuffled row per
+    export row), not per cell."""
+    years = year_columns(series)
+    per_pair = series.groupBy("indicator_code", "country_code").agg(*[F.count(y).alias(y) for y in years])
+    cells = F.array(*[F.struct(F.lit(int(y[1:])).alias("year"), F.col(y).alias("n")) for y in years])
+    return per_pair.select("indicator_code", "country_code", F.inline(cells)).where(F.col("n") > 0)
+
+
 def approx_economies_per_indicator(series: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Sketch-based count of reporting economies per indicator and year."""
-    return export_cells(series).groupBy("indicator_code", "year").agg(
+    """Sketch-based count of reporting economies per indicator and year, fed
+    with one row per (indicator, economy, year) rather than one per cell."""
+    return filled_pairs(series).groupBy("indicator_code", "year").agg(
         F.approx_count_distinct("country_code", rsd).alias("approx_economies")
     )
 
