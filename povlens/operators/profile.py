@@ -16,6 +16,9 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 # Largest group whose values one task may hold for an exact quantile.
 IN_TASK_QUANTILE_LIMIT = 1_000_000
 
+# Most rows of a helper table that the distributed quantile broadcasts.
+BROADCAST_ROW_LIMIT = 2_000_000
+
 
 def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
     """One row per column: type, min, max, distinct count, mean, sample standard
@@ -176,9 +179,16 @@ def exact_percentiles(
             "__n": F.sum("__c").over(by_key),
         }
     )
-    # One row per (group, range partition): bounded by groups x partitions, so
-    # it is broadcast to rank the rows where they already are.
-    ranked = ided.join(F.broadcast(blocks.select("__k", "__p", "__start", "__m0")), ["__k", "__p"]).select(
+    # One row per (group, range partition). When that table is small enough it
+    # is broadcast, ranking the rows where they already are; otherwise both
+    # sides are joined by a shuffle on (group, partition).
+    blocks = materialize(blocks)
+    small = blocks.count() <= BROADCAST_ROW_LIMIT
+
+    def maybe_broadcast(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if small else frame
+
+    ranked = ided.join(maybe_broadcast(blocks.select("__k", "__p", "__start", "__m0")), ["__k", "__p"]).select(
         "__k", "__v", (F.col("__start") + F.col("__m") - F.col("__m0")).alias("__rank")
     )
     pos = [(i, F.lit(float(p)) * (F.col("__n") - 1)) for i, p in enumerate(probs)]
@@ -199,7 +209,7 @@ def exact_percentiles(
         ),
     )
     needed = targets.select("__k", F.col("__lo").alias("__rank")).union(targets.select("__k", F.col("__hi").alias("__rank")))
-    picked = ranked.join(F.broadcast(needed.distinct()), ["__k", "__rank"])
+    picked = ranked.join(maybe_broadcast(needed.distinct()), ["__k", "__rank"])
     lo = picked.select("__k", F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
     hi = picked.select("__k", F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))
     q = targets.join(lo, ["__k", "__lo"]).join(hi, ["__k", "__hi"]).select(

@@ -170,3 +170,13 @@ def test_summarize_distributed_quartiles_match(spark, monkeypatch):
     p = {r.column_name: r for r in summarize(df).collect()}
     assert (p["n"].q25, p["n"].q50, p["n"].q75) == (3.0, 10.0, 20.5)
     assert p["e"].q50 is None
+
+
+def test_exact_percentiles_without_broadcast(spark, monkeypatch):
+    from povlens.operators import profile
+
+    monkeypatch.setattr(profile, "BROADCAST_ROW_LIMIT", 0)
+    df = spark.range(0, 3000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 37) % 101).cast("double").alias("v"))
+    got = sorted(tuple(r) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], in_task_limit=0).collect())
+    want = sorted(tuple(r) for r in df.groupBy("g").agg(F.percentile("v", 0.5), F.percentile("v", 0.9)).collect())
+    assert got == want
