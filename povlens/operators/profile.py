@@ -208,7 +208,9 @@ def exact_percentiles(
             )
         ),
     )
-    needed = targets.select("__k", F.col("__lo").alias("__rank")).union(targets.select("__k", F.col("__hi").alias("__rank")))
+    needed = targets.select("__k", F.col("__lo").alias("__rank")).union(
+        targets.select("__k", F.col("__hi").alias("__rank"))
+    )
     picked = ranked.join(maybe_broadcast(needed.distinct()), ["__k", "__rank"])
     lo = picked.select("__k", F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
     hi = picked.select("__k", F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))

@@ -87,7 +87,8 @@ def interpolate_missing_years(in_scope_wide: DataFrame) -> DataFrame:
 
 def export_cells(series: DataFrame) -> DataFrame:
     """Every non-NULL year cell of the export, all codes: (country, code, year, value)."""
-    long = unpivot_years(series.select("country_name", "country_code", "indicator_name", "indicator_code", *year_columns(series)))
+    ids = ("country_name", "country_code", "indicator_name", "indicator_code")
+    long = unpivot_years(series.select(*ids, *year_columns(series)))
     return long.where(F.col("Value").isNotNull()).select(
         "country_code", "indicator_code", F.col("Year").alias("year"), F.col("Value").alias("value")
     )

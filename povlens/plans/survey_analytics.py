@@ -11,7 +11,13 @@ from povlens.plans.surveys import COUNTRY_DIMENSION_SQL, REGION_DIMENSION_SQL, t
 
 
 def _key_columns():
-    return [F.col("country_code"), truncated_year(), F.col("survey_acronym"), F.col("survey_coverage"), F.col("reporting_level")]
+    return [
+        F.col("country_code"),
+        truncated_year(),
+        F.col("survey_acronym"),
+        F.col("survey_coverage"),
+        F.col("reporting_level"),
+    ]
 
 
 def country_survey_summary(raw: DataFrame) -> DataFrame:
@@ -141,7 +147,9 @@ def line_at_headcount(raw: DataFrame, target: float = 0.2) -> DataFrame:
 def regional_poor_population(raw: DataFrame, line: float = 2.15) -> DataFrame:
     """People below `line` per region and reporting year, from national estimates."""
     rows = raw.where(
-        (F.col("reporting_level") == "national") & (F.col("poverty_line") == F.lit(float(line))) & F.col("headcount").isNotNull()
+        (F.col("reporting_level") == "national")
+        & (F.col("poverty_line") == F.lit(float(line)))
+        & F.col("headcount").isNotNull()
     )
     per_country = rows.groupBy("country_code", "reporting_year").agg(
         F.avg("headcount").alias("h"), F.avg("reporting_pop").alias("pop"), F.min("region_code").alias("region_code")
@@ -461,7 +469,15 @@ def comparable_spells(raw: DataFrame) -> DataFrame:
     )
 
 
-_REVISION_KEY = ("country_code", "survey_year", "survey_acronym", "welfare_type", "survey_coverage", "reporting_level", "poverty_line")
+_REVISION_KEY = (
+    "country_code",
+    "survey_year",
+    "survey_acronym",
+    "welfare_type",
+    "survey_coverage",
+    "reporting_level",
+    "poverty_line",
+)
 
 
 def survey_revision_diff(ordered: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ class Derived:
         return sv.surveys_clean(self.raw.poverty_estimates())
 
     def region_dimension(self) -> DataFrame:
-        return sv.region_dimension(self.raw.poverty_in_order().select("region_code", "region_name", "_input_file", "_input_row"))
+        rows = self.raw.poverty_in_order().select("region_code", "region_name", "_input_file", "_input_row")
+        return sv.region_dimension(rows)
 
     def country_dimension(self) -> DataFrame:
         return sv.country_dimension(
