@@ -214,3 +214,71 @@ def top_k(df: DataFrame, by: Column | str, k: int, tie_break: Sequence[Column |
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in order_by]).limit(n)
+
+
+# Largest group a rank window may process in one task.
+IN_TASK_RANK_LIMIT = 1_000_000
+
+# Most rows of the per-(group, range partition) table that is broadcast.
+RANK_BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def rank_within_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    descending: bool = True,
+    rank_name: str = "rank",
+    size_name: str = "group_rows",
+    in_task_limit: int = IN_TASK_RANK_LIMIT,
+) -> DataFrame:
+    """Adds the competition rank of `value` within each group of `keys` (equal
+    values share a rank, the next rank skips) and the group's row count.
+
+    Rows with a NULL `value` are ranked last. A first aggregation finds the
+    largest group: within `in_task_limit` a plain window ranks each group in
+    one task. Beyond it, rows are range-partitioned on (group, value), so a
+    large group spans many partitions; small per-partition counts give each
+    partition's offset inside its group, and only rows of one (group,
+    partition) block are ranked together. Equal values always fall into the
+    same range partition, so ties keep one rank.
+    """
+    from povlens.session import materialize
+
+    spark = df.sparkSession
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] if in_task_limit > 0 else None
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    if in_task_limit > 0 and (largest is None or largest <= in_task_limit):
+        w = Window.partitionBy(*keys)
+        return df.withColumns({rank_name: F.rank().over(w.orderBy(order)), size_name: F.count(F.lit(1)).over(w)})
+
+    sort_key = F.struct(F.col(value).isNull().alias("null"), (-F.col(value) if descending else F.col(value)).alias("v"))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = materialize(
+        df.withColumns({"__k": F.struct(*[F.col(k) for k in keys]), "__s": sort_key})
+        .repartitionByRange(n_parts, "__k", "__s")
+        .withColumn("__p", F.spark_partition_id())
+    )
+    by_key = Window.partitionBy("__k")
+    blocks = materialize(
+        tagged.groupBy("__k", "__p")
+        .agg(F.count(F.lit(1)).alias("__c"))
+        .withColumns(
+            {
+                "__start": F.coalesce(
+                    F.sum("__c").over(by_key.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+                ),
+                "__n": F.sum("__c").over(by_key),
+            }
+        )
+        .drop("__c")
+    )
+    side = F.broadcast(blocks) if blocks.count() <= RANK_BROADCAST_ROW_LIMIT else blocks
+    in_block = Window.partitionBy("__k", "__p").orderBy("__s")
+    ranked = tagged.join(side, ["__k", "__p"]).withColumns(
+        {
+            rank_name: (F.col("__start") + F.rank().over(in_block)).cast("int"),
+            size_name: F.col("__n"),
+        }
+    )
+    return ranked.drop("__k", "__s", "__p", "__start", "__n")

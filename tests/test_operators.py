@@ -180,3 +180,27 @@ def test_exact_percentiles_without_broadcast(spark, monkeypatch):
     got = sorted(tuple(r) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], in_task_limit=0).collect())
     want = sorted(tuple(r) for r in df.groupBy("g").agg(F.percentile("v", 0.5), F.percentile("v", 0.9)).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+@pytest.mark.parametrize("descending", [True, False])
+def test_rank_within_groups_both_paths(spark, limit, descending, monkeypatch):
+    import random
+
+    from pyspark.sql import Window
+
+    from povlens.operators import relational
+    from povlens.operators.relational import rank_within_groups
+
+    monkeypatch.setattr(relational, "RANK_BROADCAST_ROW_LIMIT", 0 if descending else 2_000_000)
+    rng = random.Random(9)
+    rows = [(g, y, i, rng.choice([None, float(rng.randint(0, 20))])) for g in ("a", "b", None) for y in (1, 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, y int, id int, v double")
+    got = rank_within_groups(df, ["g", "y"], "v", descending=descending, in_task_limit=limit)
+    w = Window.partitionBy("g", "y")
+    order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
+    want = df.withColumns({"rank": F.rank().over(w.orderBy(order)), "group_rows": F.count(F.lit(1)).over(w)})
+    key = ["id", "g", "y"]
+    a = {(r.id, r.g, r.y): (r["rank"], r.group_rows) for r in got.collect()}
+    b = {(r.id, r.g, r.y): (r["rank"], r.group_rows) for r in want.select(*key, "rank", "group_rows").collect()}
+    assert a == b
