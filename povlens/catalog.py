@@ -104,10 +104,6 @@ def wide_measure_columns() -> list[str]:
     return cols
 
 
-def code_of_column(column: str) -> str:
-    return next(i.code for i in INDICATORS if i.column == column)
-
-
 # Identifier columns that lead the wide country table.
 COUNTRY_IDS: tuple[str, ...] = ("year", "country_code", "country_name", "region_code", "region_name")
 

@@ -443,7 +443,7 @@ def adhoc_sql_over_warehouse(spark: SparkSession, root: str, text: str = EXAMPLE
 
 # Bumped whenever a stream's state layout changes, so a rerun never resumes
 # from a checkpoint written by an incompatible version of the job.
-STREAM_STATE_VERSION = "v2"
+STREAM_STATE_VERSION = "v3"
 
 
 def revision_stream_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -451,7 +451,7 @@ def revision_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     from povlens.streaming.revisions import maintain_latest_revisions
 
     base = scoped_folder(checkpoint_root(spark), f"revision_stream_latest_{STREAM_STATE_VERSION}", root)
-    return maintain_latest_revisions(spark, root, "indicator_revisions.parquet", base)
+    return maintain_latest_revisions(spark, root, "indicator_revisions*.parquet", base)
 
 
 def revisions_per_day_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -459,7 +459,7 @@ def revisions_per_day_stream(spark: SparkSession, root: str) -> DataFrame:
     from povlens.streaming.revisions import revisions_per_day
 
     base = scoped_folder(checkpoint_root(spark), f"revisions_per_day_stream_{STREAM_STATE_VERSION}", root)
-    return revisions_per_day(spark, root, "indicator_revisions.parquet", base)
+    return revisions_per_day(spark, root, "indicator_revisions*.parquet", base)
 
 
 def survey_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -23,10 +23,6 @@ def _c(c: Column | str) -> Column:
 # ---------------------------------------------------------------- projections
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Removes columns; unlike `DataFrame.drop`, a missing name is an error."""
     require_columns(df, cols, "drop_columns")
@@ -48,23 +44,6 @@ def reorder_columns(df: DataFrame, first: Sequence[str]) -> DataFrame:
 # -------------------------------------------------------------------- filters
 
 
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Keeps rows whose value is in a literal list (pushed into the Parquet scan)."""
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_compare(df: DataFrame, condition: Column) -> DataFrame:
-    """Comparison filter; a NULL comparison result drops the row, as in SQL."""
-    return df.where(condition)
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def filter_on_derived(df: DataFrame, name: str, expr: Column, condition: Column) -> DataFrame:
     """Derives a column, then filters on it (SQL cannot filter on a SELECT alias)."""
     return df.withColumn(name, expr).where(condition)
@@ -110,11 +89,6 @@ def left_join(df: DataFrame, other: DataFrame, on: Sequence[str], null_safe: boo
     return df.join(right, cond, "left").drop(*[f"__r_{k}" for k in on])
 
 
-def inner_join(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner equi-join; many-to-many keys multiply rows."""
-    return df.join(other, list(on), "inner")
-
-
 def lookup_join(df: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]], null_safe: bool = False) -> DataFrame:
     """Left-joins a chain of dimensions, e.g. country then region.
 
@@ -144,24 +118,6 @@ def outer_merge(base: DataFrame, named_frames: Sequence[tuple[str, DataFrame]],
 # --------------------------------------------------------------- aggregations
 
 
-def group_avg(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Mean per group, skipping NULLs per column; a NULL key is a group."""
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"avg_{c}") for c in cols])
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def group_median(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Exact median (mean of the two middle values for an even count)."""
-    return df.groupBy(*keys).agg(F.median(col).alias(name or f"median_{col}"))
-
-
-def group_min_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}"))
-
-
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """One whole row per key: the row with the smallest `order`.
 
@@ -212,10 +168,6 @@ def top_k(df: DataFrame, by: Column | str, k: int, tie_break: Sequence[Column |
     return df.orderBy(*order).limit(k)
 
 
-def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    return df.orderBy(*[F.col(f"`{c}`").asc_nulls_last() for c in order_by]).limit(n)
-
-
 # Largest group a rank window may process in one task.
 IN_TASK_RANK_LIMIT = 1_000_000
 

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def run_over_tables(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Registers each table as a temporary view under its name and runs `text`.
+    """Runs `text` with each table as a temporary view under its name.
+
+    The views go once the statement is resolved, so they never hide a stored
+    table of the same name.
 
     The statement is planned by Spark SQL like any DataFrame query, so filters
     and column selections reach the underlying scans.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
-
-
-def run_over_catalog(spark: SparkSession, text: str) -> DataFrame:
-    """Runs `text` over tables already stored in the catalog (see build_warehouse)."""
-    return spark.sql(text)
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(text)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)

@@ -59,7 +59,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def scoped_folder(base: str, job: str, source: str) -> str:
     """A stable per-job, per-input folder, so reruns over the same input reuse it."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:12]
     return f"{base}/povlens/{job}/{tag}"
 
 

@@ -206,10 +206,6 @@ def load_table(df: DataFrame, name: str, path: str) -> None:
     register_table(df.sparkSession, name, path)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") -> None:
     missing = [n for n in names if n not in df.columns]
     if missing:

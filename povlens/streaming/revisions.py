@@ -24,6 +24,7 @@ loses nor double counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,16 +51,19 @@ def revision_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The feed as a stream of Parquet files arriving in `folder` (oldest first)."""
-    reader = spark.readStream.schema(INDICATOR_REVISIONS_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(INDICATOR_REVISIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing was written there yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -176,9 +180,8 @@ def _write_day_part(base: str):
 
 def read_day_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-day counts summed over all committed micro-batch parts."""
-    try:
-        parts = spark.read.parquet(f"{base}/parts")
-    except Exception:
+    parts = _read_or_none(spark, f"{base}/parts")
+    if parts is None:
         parts = spark.createDataFrame([], "day date, country_code string, revisions long, withdrawn long")
     start = F.col("day").cast("timestamp_ntz")
     return parts.groupBy("day").agg(

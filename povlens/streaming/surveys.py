@@ -23,10 +23,10 @@ _FILE = "__source_file"
 def survey_file_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(POVERTY_ESTIMATES_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(POVERTY_ESTIMATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).withColumn(_FILE, F.col("_metadata.file_path"))
+    return reader.parquet(f"{folder}/{glob}").withColumn(_FILE, F.col("_metadata.file_path"))
 
 
 def _ingest_batch(base: str):

@@ -110,3 +110,28 @@ def test_survey_ingest_rejects_incomplete_file_and_resumes(spark, tmp_path, data
     clean_cols = sorted(table.columns)
     want = run_sql(os.path.dirname(src), f"SELECT {', '.join(clean_cols)} FROM ({SURVEYS_CLEAN_SQL})")
     assert compare(got, want) is None
+
+
+def test_streams_read_folder_tables_and_files_that_arrive_later(spark, data_dir, tmp_path):
+    """A table may be a folder of part files, and a second one may arrive between two runs."""
+    from povlens import jobs
+
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/indicator_revisions.parquet")
+    root = str(tmp_path / "exports")
+    feed.where("revision_id % 2 = 0").repartition(3).write.parquet(f"{root}/indicator_revisions.parquet")
+    first = jobs.revisions_per_day_stream(spark, root).groupBy().sum("revisions").first()[0]
+    assert first == feed.where("revision_id % 2 = 0").select("revision_id").distinct().count()
+    assert jobs.revision_stream_latest(spark, root).count() > 0
+    feed.where("revision_id % 2 = 1").write.parquet(f"{root}/indicator_revisions_2.parquet")
+    found = jobs.revision_stream_latest(spark, root)
+    expected = jobs.latest_revisions(spark, f"{data_dir}/sf0.001")
+    cell = ["country_code", "indicator_code", "year"]
+    assert found.select(cell).exceptAll(expected.select(cell)).isEmpty()
+    assert found.count() == expected.count()
+
+
+def test_views_of_ad_hoc_sql_do_not_stay(spark, data_dir):
+    from povlens import jobs
+
+    jobs.adhoc_sql_over_warehouse(spark, f"{data_dir}/sf0.001").count()
+    assert not [t for t in spark.catalog.listTables() if t.isTemporary and t.name == "country_indicators"]
