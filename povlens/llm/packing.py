@@ -9,6 +9,7 @@ and Spark numbers the pieces to find each one's place.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
@@ -22,12 +23,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from povlens.llm.rows import stored, texts_of
-from povlens.llm.units import UnitEncoder
+from povlens.llm.units import UNITS_KEPT, UnitEncoder
 
 # A slot (length, nth, many, sequence, offset) puts the pieces nth, nth + 1, ... of
 # a length into as many consecutive sequences, at the same offset in each.
 Slot = tuple[int, int, int, int, int]
 
+# Letters that are one code point in any form, then ASCII signs.
+_PLAIN = re.compile(r" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
+
 
 class _Plan:
     def __init__(self, counts: dict[int, int], capacity: int):
@@ -121,9 +125,20 @@ def _encoder(path: str) -> UnitEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return UnitEncoder(
-        lambda texts: (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-    )
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        # A word of plain letters and the signs after it are encoded apart, so few words are new.
+        plain = map(_PLAIN.fullmatch, texts)
+        parts = [(m[1].lower(), m[2]) if m else (text,) for text, m in zip(texts, plain, strict=True)]
+        if len(known) > UNITS_KEPT:
+            known.clear()
+        new = list({part for own in parts for part in own if part not in known})
+        ids = (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))
+        known.update(zip(new, ids, strict=True))
+        return (b"".join(map(known.__getitem__, own)) for own in parts)
+
+    return UnitEncoder(encode)
 
 
 def token_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
