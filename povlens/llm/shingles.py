@@ -89,7 +89,7 @@ def shingle_sets(texts: pa.Array, words: int = 5, last: np.ndarray | None = None
     return of[new], shingles[new]
 
 
-def pieces(texts: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def pieces(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
     """The array in parts of at most about `most` bytes, with their positions; a longer text stands alone."""
     sizes = np.cumsum(np.asarray(pc.binary_length(texts)))
     at = 0

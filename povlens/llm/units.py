@@ -16,7 +16,7 @@ from povlens.llm.rows import by_size
 _CUT = re.compile(r"(?<=\S)(?= )")
 _UNSAFE = re.compile(r"\s ")
 
-UNITS_KEPT = 500_000
+UNITS_KEPT = 200_000
 BATCH_CHARS = 1_000_000
 
 
