@@ -427,16 +427,14 @@ GROUP BY ci.region_name, ci.year
 
 
 def adhoc_sql_over_warehouse(spark: SparkSession, root: str, text: str = EXAMPLE_SQL) -> DataFrame:
-    """Runs SQL over the analytical tables by name (an example statement by default)."""
-    from povlens.plans.adhoc import run_over_tables
+    """Runs SQL over the stored analytical tables by name (an example statement by default).
 
-    d = _d(spark, root)
-    tables = {
-        "country_indicators": d.country_indicators(),
-        "poverty_surveys": d.poverty_surveys(),
-        "region": d.region_dimension(),
-    }
-    return run_over_tables(spark, text, tables)
+    The tables are built first if the catalog has none of this input.
+    """
+    out = scoped_folder(warehouse_root(spark), "build", root)
+    if not all(wh.is_stored(spark, name, out) for name in wh.STORED_TABLES):
+        wh.build_warehouse(spark, wh.RawExports(spark, root), out)
+    return spark.sql(text)
 
 
 # ------------------------------------------------------------------- streaming

@@ -11,13 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-# Largest group whose values one task may hold for an exact quantile.
-IN_TASK_QUANTILE_LIMIT = 1_000_000
+from povlens.operators.relational import value_positions
 
-# Most rows of a helper table that the distributed quantile broadcasts.
-BROADCAST_ROW_LIMIT = 2_000_000
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
@@ -33,14 +29,11 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: flo
     Fractional minima and maxima are shown with six decimals, without exponent.
     """
     spark = df.sparkSession
-    distributed_quartiles = False
     if exact:
         from povlens.session import materialize
 
-        # Several passes follow; read the input plan once. Every column holds
-        # at most as many values as the table has rows.
+        # Two passes follow; read the input plan once.
         df = materialize(df)
-        distributed_quartiles = df.count() > IN_TASK_QUANTILE_LIMIT
     fields = df.schema.fields
     numeric = {f.name: isinstance(f.dataType, T.NumericType) for f in fields}
     entries = [
@@ -53,13 +46,8 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: flo
     ]
     long = df.select(F.inline(F.array(*entries)))
     key = F.coalesce(F.col("num").cast("string"), F.col("txt"))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if exact:
-        unique = F.count_distinct(key)
-        quart = F.lit(None).cast("array<double>") if distributed_quartiles else F.percentile(F.col("num"), probs)
-    else:
-        unique = F.approx_count_distinct(key, rsd)
-        quart = F.percentile_approx(F.col("num"), probs, accuracy)
+    probs = [0.25, 0.5, 0.75]
+    unique = F.count_distinct(key) if exact else F.approx_count_distinct(key, rsd)
     stats = long.groupBy("idx").agg(
         F.min("num").alias("min_num"),
         F.max("num").alias("max_num"),
@@ -68,16 +56,13 @@ def summarize(df: DataFrame, exact: bool = True, accuracy: int = 10000, rsd: flo
         unique.alias("approx_unique"),
         F.avg("num").alias("avg"),
         F.stddev_samp("num").alias("std"),
-        quart.alias("quart"),
         F.count(F.lit(1)).alias("count"),
         F.count(key).alias("filled"),
+        *([] if exact else [F.percentile_approx("num", probs, accuracy).alias("quart")]),
     )
-    if distributed_quartiles:
-        # Exact quartiles without holding a whole column in one task.
-        quartiles = exact_percentiles(long, ["idx"], "num", [0.25, 0.5, 0.75], in_task_limit=0).select(
-            "idx", F.array("q0", "q1", "q2").alias("exact_quart")
-        )
-        stats = stats.join(quartiles, "idx", "left").withColumn("quart", F.col("exact_quart")).drop("exact_quart")
+    if exact:
+        quartiles = exact_percentiles(long, ["idx"], "num", probs).select("idx", F.array("q0", "q1", "q2").alias("quart"))
+        stats = stats.join(quartiles, "idx", "left")
     meta = spark.createDataFrame(
         [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, _INTEGRAL)) for i, f in enumerate(fields)],
         "idx int, column_name string, column_type string, integral boolean",
@@ -126,96 +111,27 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def exact_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: list[float],
-    partitions: int | None = None,
-    in_task_limit: int = IN_TASK_QUANTILE_LIMIT,
+    df: DataFrame, keys: list[str], value: str, probs: list[float], count_name: str | None = None
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles of `value` per group of `keys`,
-    never holding a group larger than `in_task_limit` values in one task.
-
-    A first aggregation finds the largest group. When every group is within
-    the limit, one `percentile` aggregation answers directly. Otherwise rows
-    are range-partitioned and sorted on (group, value); each range
-    partition counts its rows per group (at most groups x partitions small
-    rows), prefix sums over those counts turn each row's position in its
-    partition into its rank in the group, and only the rows at the needed
-    ranks are kept. Output: the key columns, then `q0`, `q1`, ... in the order
-    of `probs`; groups with no non-NULL value are absent. NULL key parts form
-    groups of their own.
-    """
-    from pyspark.sql import Window
-
-    from povlens.session import materialize
-
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.where(F.col(f"`{value}`").isNotNull()).select(
-        F.struct(*[F.col(f"`{k}`") for k in keys]).alias("__k"), F.col(f"`{value}`").cast("double").alias("__v")
-    )
-    largest = (
-        rows.groupBy("__k").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] if in_task_limit > 0 else None
-    )
-    if in_task_limit > 0 and (largest is None or largest <= in_task_limit):
-        direct = rows.groupBy("__k").agg(F.percentile("__v", [float(p) for p in probs]).alias("__q"))
-        return direct.select(
-            *[F.col(f"__k.`{k}`").alias(k) for k in keys], *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))]
-        )
-    ordered = rows.repartitionByRange(n_parts, "__k", "__v").sortWithinPartitions("__k", "__v")
-    # Written once to the shared checkpoint folder: every later branch reads
-    # the same sorted rows and ids instead of recomputing the input plan.
-    ided = materialize(
-        ordered.select("__k", "__v", F.spark_partition_id().alias("__p"), F.monotonically_increasing_id().alias("__m"))
-    )
-    blocks = ided.groupBy("__k", "__p").agg(F.count(F.lit(1)).alias("__c"), F.min("__m").alias("__m0"))
-    by_key = Window.partitionBy("__k")
-    blocks = blocks.withColumns(
-        {
-            "__start": F.coalesce(
-                F.sum("__c").over(by_key.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-            "__n": F.sum("__c").over(by_key),
-        }
-    )
-    # One row per (group, range partition). When that table is small enough it
-    # is broadcast, ranking the rows where they already are; otherwise both
-    # sides are joined by a shuffle on (group, partition).
-    blocks = materialize(blocks)
-    small = blocks.count() <= BROADCAST_ROW_LIMIT
-
-    def maybe_broadcast(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if small else frame
+    """Exact, linearly interpolated quantiles of `value` per group of `keys`.
 
-    ranked = ided.join(maybe_broadcast(blocks.select("__k", "__p", "__start", "__m0")), ["__k", "__p"]).select(
-        "__k", "__v", (F.col("__start") + F.col("__m") - F.col("__m0")).alias("__rank")
-    )
-    pos = [(i, F.lit(float(p)) * (F.col("__n") - 1)) for i, p in enumerate(probs)]
-    targets = blocks.select("__k", "__n").distinct().select(
-        "__k",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("__i"),
-                        F.floor(x).cast("long").alias("__lo"),
-                        F.ceil(x).cast("long").alias("__hi"),
-                        (x - F.floor(x)).alias("__f"),
-                    )
-                    for i, x in pos
-                ]
-            )
-        ),
-    )
-    needed = targets.select("__k", F.col("__lo").alias("__rank")).union(
-        targets.select("__k", F.col("__hi").alias("__rank"))
-    )
-    picked = ranked.join(maybe_broadcast(needed.distinct()), ["__k", "__rank"])
-    lo = picked.select("__k", F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
-    hi = picked.select("__k", F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))
-    q = targets.join(lo, ["__k", "__lo"]).join(hi, ["__k", "__hi"]).select(
-        "__k", "__i", (F.col("__vlo") + F.col("__f") * (F.col("__vhi") - F.col("__vlo"))).alias("__q")
-    )
-    wide = q.groupBy("__k").agg(*[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(f"q{i}") for i in range(len(probs))])
-    return wide.select(*[F.col(f"__k.`{k}`").alias(k) for k in keys], *[f"q{i}" for i in range(len(probs))])
+    Output: the key columns, then `q0`, `q1`, ... in the order of `probs`, and with
+    `count_name` the number of values. Groups with no non-NULL value are absent;
+    NULL key parts form groups of their own. Values are found by their position
+    (see `value_positions`), so no task holds a whole group.
+    """
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
+    first, end = F.col("before"), F.col("before") + F.col("rows")
+    found = [F.max("filled").alias("__n")]
+    quantiles = []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("filled") - 1)
+        for name, rank in ((f"__lo{i}", F.floor(at)), (f"__hi{i}", F.ceil(at))):
+            found.append(F.max(F.when((first <= rank) & (rank < end), F.col("__v"))).alias(name))
+        at = F.lit(float(p)) * (F.col("__n") - 1)
+        low, high = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        between = (F.floor(at) + 1 - at) * low + (at - F.floor(at)) * high
+        quantiles.append(F.when(low == high, low).otherwise(between).alias(f"q{i}"))
+    if count_name:
+        quantiles.append(F.col("__n").alias(count_name))
+    return value_positions(rows, keys, "__v").groupBy(*keys).agg(*found).select(*keys, *quantiles)

@@ -168,11 +168,46 @@ def top_k(df: DataFrame, by: Column | str, k: int, tie_break: Sequence[Column |
     return df.orderBy(*order).limit(k)
 
 
-# Largest group a rank window may process in one task.
-IN_TASK_RANK_LIMIT = 1_000_000
+def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per distinct `value` in each group of `keys`: how many rows hold it
+    (`rows`), how many of the group hold a smaller one (`before`), how many hold any
+    (`filled`), and the group's size (`total`). NULL comes last in its group; NULL keys
+    form groups too.
+
+    Equal values are counted first, so a frequent one is a single row. The counts
+    are then range-partitioned by group and value, and each partition's total
+    shifts the positions in the next: no task holds a whole group.
+    """
+    from povlens.session import materialize
 
-# Most rows of the per-(group, range partition) table that is broadcast.
-RANK_BROADCAST_ROW_LIMIT = 2_000_000
+    counts = df.groupBy(F.struct(*[F.col(k) for k in keys]).alias("__k"), F.col(value).alias("__v")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    ranges = counts.repartitionByRange("__k", F.col("__v").asc_nulls_last())
+    # Written once, because the partition numbers must be the same for both readers.
+    placed = materialize(ranges.withColumn("__p", F.spark_partition_id()))
+    group = Window.partitionBy("__k")
+    earlier = group.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("__k", "__p").agg(
+        F.sum("rows").alias("__c"), F.sum(F.when(F.col("__v").isNotNull(), F.col("rows"))).alias("__f")
+    )
+    blocks = blocks.select(
+        "__k",
+        "__p",
+        F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__start"),
+        F.coalesce(F.sum("__f").over(group), F.lit(0)).alias("filled"),
+        F.sum("__c").over(group).alias("total"),
+    )
+    in_block = Window.partitionBy("__k", "__p").orderBy(F.col("__v").asc_nulls_last())
+    before = F.col("__start") + F.sum("rows").over(in_block) - F.col("rows")
+    return placed.join(blocks, ["__k", "__p"]).select(
+        *[F.col(f"__k.`{k}`").alias(k) for k in keys],
+        F.col("__v").alias(value),
+        "rows",
+        before.alias("before"),
+        "filled",
+        "total",
+    )
 
 
 def rank_within_groups(
@@ -182,55 +217,21 @@ def rank_within_groups(
     descending: bool = True,
     rank_name: str = "rank",
     size_name: str = "group_rows",
-    in_task_limit: int = IN_TASK_RANK_LIMIT,
 ) -> DataFrame:
     """Adds the competition rank of `value` within each group of `keys` (equal
     values share a rank, the next rank skips) and the group's row count.
 
-    Rows with a NULL `value` are ranked last. A first aggregation finds the
-    largest group: within `in_task_limit` a plain window ranks each group in
-    one task. Beyond it, rows are range-partitioned on (group, value), so a
-    large group spans many partitions; small per-partition counts give each
-    partition's offset inside its group, and only rows of one (group,
-    partition) block are ranked together. Equal values always fall into the
-    same range partition, so ties keep one rank.
+    Rows with a NULL `value` are ranked last. Ranks come from `value_positions`,
+    one for each distinct value, so a group of any size spreads over tasks.
     """
     from povlens.session import materialize
 
-    spark = df.sparkSession
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] if in_task_limit > 0 else None
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    if in_task_limit > 0 and (largest is None or largest <= in_task_limit):
-        w = Window.partitionBy(*keys)
-        return df.withColumns({rank_name: F.rank().over(w.orderBy(order)), size_name: F.count(F.lit(1)).over(w)})
-
-    sort_key = F.struct(F.col(value).isNull().alias("null"), (-F.col(value) if descending else F.col(value)).alias("v"))
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = materialize(
-        df.withColumns({"__k": F.struct(*[F.col(k) for k in keys]), "__s": sort_key})
-        .repartitionByRange(n_parts, "__k", "__s")
-        .withColumn("__p", F.spark_partition_id())
-    )
-    by_key = Window.partitionBy("__k")
-    blocks = materialize(
-        tagged.groupBy("__k", "__p")
-        .agg(F.count(F.lit(1)).alias("__c"))
-        .withColumns(
-            {
-                "__start": F.coalesce(
-                    F.sum("__c").over(by_key.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-                ),
-                "__n": F.sum("__c").over(by_key),
-            }
-        )
-        .drop("__c")
-    )
-    side = F.broadcast(blocks) if blocks.count() <= RANK_BROADCAST_ROW_LIMIT else blocks
-    in_block = Window.partitionBy("__k", "__p").orderBy("__s")
-    ranked = tagged.join(side, ["__k", "__p"]).withColumns(
-        {
-            rank_name: (F.col("__start") + F.rank().over(in_block)).cast("int"),
-            size_name: F.col("__n"),
-        }
+    df = materialize(df)
+    positions = value_positions(df, keys, value)
+    above = F.col("filled") - F.col("before") - F.col("rows") if descending else F.col("before")
+    ranks = positions.select(
+        F.struct(*keys, value).alias("__at"),
+        (F.when(F.col(value).isNull(), F.col("filled")).otherwise(above) + 1).cast("int").alias(rank_name),
+        F.col("total").alias(size_name),
     )
-    return ranked.drop("__k", "__s", "__p", "__start", "__n")
+    return df.withColumn("__at", F.struct(*keys, value)).join(ranks, "__at").drop("__at")

@@ -48,11 +48,21 @@ def surveys_clean(raw: DataFrame) -> DataFrame:
     )
 
 
+def places(ordered: DataFrame) -> DataFrame:
+    """The distinct regions and countries of the estimates, with the first row of each in every file.
+
+    A few rows per economy that stand for the whole table wherever only codes,
+    names and their input order matter.
+    """
+    named = ("region_code", "region_name", "country_code", "country_name")
+    return ordered.groupBy(*named, ORDER_FILE).agg(F.min(ORDER_ROW).alias(ORDER_ROW))
+
+
 def region_dimension(ordered: DataFrame) -> DataFrame:
     """One row per region code with the name on its first row in input order.
 
-    `ordered` must carry the scan's input order (see `with_input_order`). The
-    first-seen name is a `min_by` aggregation, pre-aggregated per map task.
+    `ordered` must carry the scan's input order (see `with_input_order`); `places`
+    of the estimates is enough.
     """
     return ordered.groupBy("region_code").agg(F.min_by(F.col("region_name"), input_order()).alias("region_name"))
 

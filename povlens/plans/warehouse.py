@@ -9,6 +9,8 @@ lineage starts at a durable file.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from povlens.catalog import POVERTY_ESTIMATES_SCHEMA
 from povlens.plans import indicators as ind
 from povlens.plans import surveys as sv
+from povlens.session import materialize
 from povlens.sources.io import (
     register_table,
     read_csv,
@@ -68,28 +71,33 @@ class RawExports:
 
 @dataclass
 class Derived:
-    """Lazily derived tables of one set of raw exports (no caching: each
-    query plan is built from the scans, and Catalyst prunes what it needs)."""
+    """Derived tables of one set of raw exports.
+
+    Each is planned from the scans, so Catalyst prunes what it needs. Only the
+    short list of places is written once, as both dimensions and the list of
+    surveyed economies come from it.
+    """
 
     raw: RawExports
 
+    @cached_property
+    def places(self) -> DataFrame:
+        return materialize(sv.places(self.raw.poverty_in_order()))
+
     def surveys_clean(self) -> DataFrame:
         return sv.surveys_clean(self.raw.poverty_estimates())
 
     def region_dimension(self) -> DataFrame:
-        rows = self.raw.poverty_in_order().select("region_code", "region_name", "_input_file", "_input_row")
-        return sv.region_dimension(rows)
+        return sv.region_dimension(self.places)
 
     def country_dimension(self) -> DataFrame:
-        return sv.country_dimension(
-            self.raw.poverty_in_order().select("country_code", "region_code", "country_name", "_input_file", "_input_row")
-        )
+        return sv.country_dimension(self.places)
 
     def indicators_long(self) -> DataFrame:
         return ind.indicators_long(self.raw.indicator_series())
 
     def indicators_in_scope(self) -> DataFrame:
-        return ind.in_scope_from_series(self.raw.indicator_series(), self.raw.poverty_estimates())
+        return ind.in_scope_from_series(self.raw.indicator_series(), self.places)
 
     def country_indicators(self) -> DataFrame:
         return ind.country_indicators(self.indicators_in_scope(), self.country_dimension(), self.region_dimension())
@@ -123,7 +131,7 @@ def build_tables(spark: SparkSession, raw: RawExports, out_dir: str, quarantine:
         "region_dimension": d.region_dimension(),
         "country_dimension": d.country_dimension(),
         "indicators_long": ind.indicators_long(series),
-        "indicators_in_scope": ind.in_scope_from_series(series, poverty),
+        "indicators_in_scope": d.indicators_in_scope(),
     }
     if quarantine:
         first["survey_quarantine"] = sv.quarantine_reasons(poverty)
@@ -167,8 +175,14 @@ def build_warehouse(
 ) -> DataFrame:
     """Builds every table and stores country_indicators, poverty_surveys and
     region as catalog tables, replacing earlier versions (reruns never double
-    rows). Returns (table_name, row_count, column_count) per stored table."""
-    paths = build_tables(spark, raw, out_dir, quarantine)
+    rows). Returns (table_name, row_count, column_count) per stored table.
+
+    Every build writes to a folder of its own, `out_dir`/v=<time>, and the catalog
+    changes over once all tables are complete, so a failed build leaves the
+    stored tables as they were. Folders of earlier builds stay until their owner
+    removes them."""
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    paths = build_tables(spark, raw, f"{out_dir}/v={version}", quarantine)
     prefix = f"{database}." if database else ""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
@@ -182,6 +196,14 @@ def build_warehouse(
     return stored_table_shapes(spark, [prefix + n for n in STORED_TABLES])
 
 
+def is_stored(spark: SparkSession, name: str, out_dir: str) -> bool:
+    """Whether the catalog table `name` exists and comes from a build under `out_dir`."""
+    if not spark.catalog.tableExists(name):
+        return False
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return f"{out_dir.split(':', 1)[-1].lstrip('/')}/v=" in details.get("Location", "")
+
+
 def stored_table_shapes(spark: SparkSession, names: list[str]) -> DataFrame:
     parts = []
     for name in names:
@@ -224,8 +246,6 @@ def entity_tables(d: Derived) -> dict[str, DataFrame]:
     The long in-scope rows and the cleaned surveys feed seven and two tables;
     each is checkpointed once so the raw exports are read once, not per table.
     """
-    from povlens.session import materialize
-
     in_scope = materialize(d.indicators_in_scope())
     clean = materialize(d.surveys_clean())
     tables = {t: ind.topic_table(in_scope, t) for t in ("demography", "economy", "education", "employment", "health")}

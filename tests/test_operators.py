@@ -137,8 +137,7 @@ def test_summarize_exact_quantiles_and_nulls(spark):
     assert [tuple(r) for r in table_shape(df).collect()] == [(7, 3)]
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_exact_percentiles_both_paths_match_percentile(spark, limit):
+def test_exact_percentiles_match_percentile(spark):
     import random
 
     rng = random.Random(5)
@@ -154,7 +153,7 @@ def test_exact_percentiles_both_paths_match_percentile(spark, limit):
         def order(r):
             return tuple((x is None, x if x is not None else 0) for x in r[: len(keys)])
 
-        got = sorted((tuple(r) for r in exact_percentiles(df, keys, "v", probs, in_task_limit=limit).collect()), key=order)
+        got = sorted((tuple(r) for r in exact_percentiles(df, keys, "v", probs).collect()), key=order)
         want = df.where("v IS NOT NULL").groupBy(*keys).agg(*[F.percentile("v", p) for p in probs])
         assert len(got) == want.count()
         for g_row, w_row in zip(got, sorted((tuple(r) for r in want.collect()), key=order)):
@@ -162,41 +161,32 @@ def test_exact_percentiles_both_paths_match_percentile(spark, limit):
             assert g_row[len(keys):] == pytest.approx(w_row[len(keys):], rel=1e-12, abs=1e-12)
 
 
-def test_summarize_distributed_quartiles_match(spark, monkeypatch):
-    from povlens.operators import profile
-
+def test_summarize_quartiles_match(spark):
     df = spark.createDataFrame([(float(v), None) for v in (1, 2, 4, 10, 11, 30, 31)], "n double, e double")
-    monkeypatch.setattr(profile, "IN_TASK_QUANTILE_LIMIT", 3)
     p = {r.column_name: r for r in summarize(df).collect()}
     assert (p["n"].q25, p["n"].q50, p["n"].q75) == (3.0, 10.0, 20.5)
     assert p["e"].q50 is None
 
 
-def test_exact_percentiles_without_broadcast(spark, monkeypatch):
-    from povlens.operators import profile
-
-    monkeypatch.setattr(profile, "BROADCAST_ROW_LIMIT", 0)
+def test_exact_percentiles_of_repeated_values(spark):
     df = spark.range(0, 3000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 37) % 101).cast("double").alias("v"))
-    got = sorted(tuple(r) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], in_task_limit=0).collect())
+    got = sorted(tuple(r) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9]).collect())
     want = sorted(tuple(r) for r in df.groupBy("g").agg(F.percentile("v", 0.5), F.percentile("v", 0.9)).collect())
     assert got == want
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
 @pytest.mark.parametrize("descending", [True, False])
-def test_rank_within_groups_both_paths(spark, limit, descending, monkeypatch):
+def test_rank_within_groups_matches_window(spark, descending):
     import random
 
     from pyspark.sql import Window
 
-    from povlens.operators import relational
     from povlens.operators.relational import rank_within_groups
 
-    monkeypatch.setattr(relational, "RANK_BROADCAST_ROW_LIMIT", 0 if descending else 2_000_000)
     rng = random.Random(9)
     rows = [(g, y, i, rng.choice([None, float(rng.randint(0, 20))])) for g in ("a", "b", None) for y in (1, 2) for i in range(40)]
     df = spark.createDataFrame(rows, "g string, y int, id int, v double")
-    got = rank_within_groups(df, ["g", "y"], "v", descending=descending, in_task_limit=limit)
+    got = rank_within_groups(df, ["g", "y"], "v", descending=descending)
     w = Window.partitionBy("g", "y")
     order = F.col("v").desc_nulls_last() if descending else F.col("v").asc_nulls_last()
     want = df.withColumns({"rank": F.rank().over(w.orderBy(order)), "group_rows": F.count(F.lit(1)).over(w)})

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from povlens import jobs
 from povlens.plans import warehouse as wh
 from povlens.sources.io import MissingColumnsError, read_csv, write_csv
 from povlens.sources.validation import SchemaMismatchError, assert_raw_schemas, raw_schema_problems
@@ -177,3 +178,28 @@ def test_csv_load_edge_files(spark, tmp_path):
     empty.mkdir()
     (empty / "a.csv").write_text("country_name,country_code,indicator_name,indicator_code,y2015\n")
     assert read_csv_typed(spark, str(empty), INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN).count() == 0
+
+
+def test_stored_tables_answer_sql_and_survive_a_failed_build(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    text = "SELECT region_code, region_name FROM region"
+    want = sorted(map(tuple, jobs.region_dimension(spark, root).select("region_code", "region_name").collect()), key=str)
+    jobs.build_warehouse(spark, root).collect()
+    assert sorted(map(tuple, jobs.adhoc_sql_over_warehouse(spark, root, text).collect()), key=str) == want
+    shapes = sorted(map(tuple, jobs.build_warehouse(spark, root).collect()))
+
+    def fail(*_):
+        raise ValueError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(wh.sv, "poverty_surveys", fail)
+        with pytest.raises(ValueError):
+            jobs.build_warehouse(spark, root)
+    assert sorted(map(tuple, wh.stored_table_shapes(spark, list(wh.STORED_TABLES)).collect())) == shapes
+
+
+def test_country_indicators_read_the_survey_table_once(spark, data_dir):
+    derived = wh.Derived(wh.RawExports(spark, f"{data_dir}/sf0.001"))
+    scans = lambda df: df._jdf.queryExecution().executedPlan().toString().count("poverty_estimates")
+    assert scans(derived.country_indicators()) == 0 and scans(derived.poverty_surveys()) <= 2
+    assert "SortAggregate" not in wh.sv.places(derived.raw.poverty_in_order())._jdf.queryExecution().executedPlan().toString()
