@@ -1,8 +1,10 @@
 """Quality rules for documents: plain counts, and likeness to trusted text.
 
 A document's hashed one- and two-word sequences are scored by how much more often
-they occur in trusted documents than in the whole corpus. The mean of these
-log-ratios, free of the document's length, is compared with a fixed threshold.
+they occur in trusted documents than their count in the whole corpus lets expect.
+The mean of these log-ratios, free of the document's length, is compared with a
+fixed threshold. Where trusted text is too scarce to expect a sequence in it, its
+absence says little and counts for little.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from povlens.llm.rows import stored, texts_of
 BUCKETS = 1 << 15
 TRUSTED_ROWS = 20_000
 THRESHOLD = -0.06
+# Added to the found and the expected count of each bucket.
+PRIOR = 32
 
 _SPACE = r" \t-\r"
 
@@ -84,7 +88,7 @@ def _sequences(worded: DataFrame, buckets: int, *kept: str) -> DataFrame:
 
 
 def trusted_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """One row with `ratios`: for each bucket, log of its share in trusted text over that in all documents.
+    """One row with `ratios`: for each bucket, log of its count in trusted text over the one expected from all documents.
 
     The corpus side counts every document. The trusted side is fitted on at most
     `rows` of the ids in `trusted`, picked by hash, so it can always be broadcast.
@@ -99,8 +103,8 @@ def trusted_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = BUCK
         .agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted"))
     )
     total = counts.agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")).first()
-    share = lambda n: (F.coalesce(F.col(n), F.lit(0)) + 1) / F.lit(float((total[n] or 0) + buckets))
-    ratio = F.log(share("n_trusted") / share("n")) if total["n_trusted"] else F.lit(0.0)
+    expected = F.col("n") * F.lit((total["n_trusted"] or 0) / (total["n"] or 1))
+    ratio = F.coalesce(F.log((F.col("n_trusted") + PRIOR) / (expected + PRIOR)), F.lit(0.0))
     every = documents.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
     ordered = F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("ratio"))))
     return every.agg(ordered.alias("by_bucket")).select(F.col("by_bucket.ratio").alias("ratios"))

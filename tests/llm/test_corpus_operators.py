@@ -180,6 +180,20 @@ def test_quality_counts_equal_plain_python(odd, spark):
     assert rows_of(found, *columns) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize(("size", "least_rejected"), [("sf0.001", 0.5), ("sf0.01", 0.7)])
+def test_good_documents_are_kept_in_every_language(spark, data_dir, size, least_rejected):
+    documents = spark.read.parquet(f"{data_dir}/{size}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/{size}/labels.parquet").select("doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 0
+    found = quality.judge_quality(documents, labels.where((F.col("quality") == 1) & ~held_out))
+    judged = found.where(~F.col("base_failed")).join(labels, "doc_id").join(documents.select("doc_id", "lang").dropna().distinct(), "doc_id")
+    good = judged.where((F.col("quality") == 1) & held_out).groupBy("lang").agg(F.count("*").alias("n"), F.count_if("kept").alias("kept"))
+    shares = {r["lang"]: r["kept"] / r["n"] for r in good.collect()}
+    assert len(shares) > 1 and min(shares.values()) >= 0.9, shares
+    bad, rejected = judged.where("quality = 0").agg(F.count("*"), F.count_if(~F.col("kept"))).first()
+    assert rejected >= least_rejected * bad
+
+
 def test_languages_of_held_out_documents(spark, data_dir, odd):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = language_id.identify_languages(documents).where("held_out").join(documents, "doc_id")
