@@ -20,7 +20,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    """The documents, written once with their numbers: a new scan may split the files, and number the rows, differently."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -212,3 +212,25 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd, data_dir, stage):
         result = run(spark, table, f"{data_dir}/sf0.001")
         assert result.count() <= max(table.count(), 1000)
         assert stage == 4 or result.columns == documents.columns
+
+
+@pytest.fixture
+def resplit(spark):
+    """Makes later scans split their files differently, as they do when executors join or leave."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    yield lambda: spark.conf.set(name, "1m")
+    spark.conf.set(name, before)
+
+
+@pytest.mark.parametrize(("stage", "dropped"), [(0, range(20, 30)), (1, range(30, 40)), (2, range(30, 40))])
+def test_pipeline_drops_the_right_rows_if_files_are_split_anew(spark, tmp_path, resplit, stage, dropped):
+    import corpus_pipeline
+
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(20)]
+    texts += [f"short {i}" for i in range(10)] + texts[:10]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    result = corpus_pipeline.STAGES[stage][1](spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    resplit()
+    assert {r["doc_id"] for r in result.collect()} == set(range(40)) - set(dropped)
