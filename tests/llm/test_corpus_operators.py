@@ -234,3 +234,17 @@ def test_pipeline_drops_the_right_rows_if_files_are_split_anew(spark, tmp_path,
     result = corpus_pipeline.STAGES[stage][1](spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
     resplit()
     assert {r["doc_id"] for r in result.collect()} == set(range(40)) - set(dropped)
+
+
+def test_near_duplicates_are_found_if_files_are_split_anew(spark, tmp_path, resplit, monkeypatch):
+    texts = [" ".join([*(f"w{i % 20}x{k}" for k in range(60)), f"end{i}"]) for i in range(40)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    documents = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(jaccard_join, "free_shuffles", lambda spark: resplit())
+    found = jaccard_join.near_duplicates(documents)
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(i, i % 20) for i in range(40)}
+
+    moving = documents.withColumn("number", F.monotonically_increasing_id())
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(RuntimeError, match="documents changed"):
+        jaccard_join.near_duplicates(moving, row_col="number")
