@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 SIZE = 4096
 CENTROIDS = 3
 SAMPLE_ROWS = 3_000
+# Each language's documents are ranked in so many parts, up to a rank that Spark can apply before the shuffle.
+PARTS = 4
+PART_ROWS = 1_000
 _CHUNK = 1 << 20
 # Bytes of letters a-z and of non-ASCII characters stay, all others become spaces.
 _LETTERS = np.array([b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint8)
@@ -59,18 +62,21 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
 def train_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> LanguageModel | None:
     """Fits centroids to at most `rows` of the rows (doc_id, text, lang), picked by hash; None without any.
 
-    Rows with a NULL text or language teach nothing.
+    Languages take turns, so one with few documents in a large table is learnt too. Rows with a NULL text or language teach nothing.
     """
     usable = labelled.dropna(subset=["text", "lang"])
-    picked = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
+    order = F.xxhash64("doc_id")
+    turn = F.dense_rank().over(Window.partitionBy("lang", F.pmod(order, F.lit(PARTS))).orderBy(order, "doc_id"))
+    ranked = usable.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= PART_ROWS).distinct()
+    picked = ranked.orderBy("turn", order, "doc_id", "lang").limit(rows).select("doc_id", "lang")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts = [ngram_counts(text).astype("<f4").tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "counts": counts})
 
-    few = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), "doc_id")
-    sample = few.mapInPandas(counted, "doc_id long, lang string, counts binary").toPandas().sort_values("doc_id")[:rows]
+    few = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"])
+    sample = few.mapInPandas(counted, "doc_id long, lang string, counts binary").toPandas().sort_values(["doc_id", "lang"])[:rows]
     if not len(sample):
         return None
     counts = np.stack([np.frombuffer(x, "<f4") for x in sample["counts"]])

@@ -248,3 +248,9 @@ def test_near_duplicates_are_found_if_files_are_split_anew(spark, tmp_path, resp
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     with pytest.raises(RuntimeError, match="documents changed"):
         jaccard_join.near_duplicates(moving, row_col="number")
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, f"some common words {i}", "en") for i in range(2000)] + [(5000, "sjaldgæf orð", "is"), (5001, "harvinaisia sanoja", "fi")]
+    model = language_id.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=50)
+    assert set(model.langs) == {"en", "fi", "is"}
