@@ -75,7 +75,8 @@ def train_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS, centroids: int
             counts = [ngram_counts(text).astype("<f4").tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "counts": counts})
 
-    few = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"])
+    # Of repeated ids one text is enough, and only so many counts reach the driver.
+    few = usable.join(F.broadcast(picked), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
     sample = few.mapInPandas(counted, "doc_id long, lang string, counts binary").toPandas().sort_values(["doc_id", "lang"])[:rows]
     if not len(sample):
         return None

@@ -254,3 +254,17 @@ def test_rare_languages_are_learnt(spark):
     rows = [(i, f"some common words {i}", "en") for i in range(2000)] + [(5000, "sjaldgæf orð", "is"), (5001, "harvinaisia sanoja", "fi")]
     model = language_id.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=50)
     assert set(model.langs) == {"en", "fi", "is"}
+
+
+def test_repeated_ids_send_one_training_row_each(spark, monkeypatch):
+    rows = [(i % 3, f"text number {i}", "en") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    collect, sent = type(documents).toPandas, []
+
+    def counted(frame):
+        sent.append(collect(frame))
+        return sent[-1]
+
+    monkeypatch.setattr(type(documents), "toPandas", counted)
+    language_id.train_languages(documents, rows=10)
+    assert [len(x) for x in sent] == [3]
