@@ -15,8 +15,10 @@ from povlens.llm.license_scan import scan_licences
 from povlens.llm.packing import pack_documents
 from povlens.llm.quality import judge_quality
 from povlens.llm.secret_scan import find_secrets, span_digests, train_ratios
+from povlens.llm.target_sampling import resample
 from povlens.llm.token_counts import count_tokens
 from povlens.llm.url_filter import default_rules, filter_urls
+from povlens.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +74,12 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(_table(spark, folder, "documents"), trusted_documents(spark, folder)).drop("row")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents weighed, and a twentieth of them drawn, by their likeness to the benchmark texts."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
