@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from povlens.llm.byte_bpe import round_trip
 from povlens.llm.exact_dedup import exact_duplicates
+from povlens.llm.hamming_join import near_duplicate_groups
 from povlens.llm.jaccard_join import near_duplicates
 from povlens.llm.language_id import identify_languages
 from povlens.llm.license_scan import scan_licences
@@ -83,3 +84,7 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents weighed, and a twentieth of them drawn, by their likeness to the benchmark texts."""
     return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_signature_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return near_duplicate_groups(_table(spark, folder, "documents"))
