@@ -156,7 +156,8 @@ def resample(
     with `least_words` words or more are drawn and ranked from 1; equal scores go to the smaller
     doc_id, NULL last, and repeated rows are ranked each for itself. rank is NULL for all others.
     """
-    weighed = weigh_documents(documents, target, buckets, id_col, text_col, target_col)
+    # Written first, as sorting by ranges reads its input twice.
+    weighed = stored(weigh_documents(documents, target, buckets, id_col, text_col, target_col))
     scored = weighed.withColumn("score", F.col("weight") + _noise(F.col("doc_id"), seed)).withColumn("able", F.col("n_words") >= least_words)
     order = (F.col("able").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_last())
     # Rows are numbered in order within each range, and the sizes of the ranges before it make up the rest.
