@@ -4,11 +4,12 @@ A signature has 40 signs of 16 bits, the hashed minima of a text's shingles; two
 texts agree in a sign as often as their Jaccard similarity says. Signatures are cut into
 8 chunks. If two differ in 15 signs or fewer, some chunk has one error at most, so both hold
 the same key: that chunk without one of its signs. Texts that share a key are compared by whole
-signatures, and those within the distance form families. Within families, links are
-confirmed on the whole sets of shingles.
+signatures: each with one other at first, which settles most keys, then all members of the
+keys that still join separate groups. Texts within the distance form families, and within
+families links are confirmed on the whole sets of shingles.
 
 Members of one key or family are compared in blocks by a few matrix operations, and a
-block yields no more links than it has members. No list of pairs is ever written.
+block yields no more links than it has members. No list of all pairs is ever written.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from povlens.llm.components import connected_components
-from povlens.llm.rows import stored
+from povlens.llm.rows import likely_in, stored
 from povlens.llm.shingles import mix, pieces, shingle_sets
 
 CHUNKS = 8
@@ -31,8 +32,8 @@ SIGNS = CHUNKS * WIDTH
 MOST_ERRORS = 2 * CHUNKS - 1
 
 # The members of a block, and about how many shingles they have.
-BLOCK_ROWS = 512
-BLOCK_SHINGLES = 1 << 18
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 19
 _COLUMNS = 2048
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SIGNS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -123,6 +124,30 @@ def _links_in_blocks(members: DataFrame, load: Column, near: Callable[[pa.Table]
     return dealt.drop("blocks").groupBy("region", *pair).applyInArrow(linked, "a long, b long")
 
 
+def _close(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all that pairs in one region, within the distance and of fitting sizes, connect.
+
+    `regions` has region and set_id, and each region is named by its smallest member.
+    """
+
+    @F.arrow_udf("boolean")
+    def within(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(signs.to_pylist()), np.uint16).reshape(-1, SIGNS) for signs in (left, right))
+        return pa.array((a != b).sum(1) <= MOST_ERRORS)
+
+    sets = sets.select("set_id", "n_shingles", "signs")
+    heads = sets.select(F.col("set_id").alias("head"), F.col("signs").alias("other"), F.col("n_shingles").alias("n_other"))
+    first = regions.groupBy("set_id").agg(F.min("region").alias("head")).where("head <> set_id")
+    first = first.join(sets, "set_id").join(heads, "head")
+    first = first.where(100 * F.least("n_shingles", "n_other") >= percent * F.greatest("n_shingles", "n_other")).where(within("signs", "other"))
+    links = stored(first.select(F.col("head").alias("a"), F.col("set_id").alias("b")))
+    labels = connected_components(links).withColumnRenamed("id", "set_id")
+    grouped = regions.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    apart = grouped.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    members = regions.join(stored(apart.select("region")), "region", "left_semi").join(sets, "set_id")
+    return links.union(_links_in_blocks(members, F.lit(0), _near_signatures(percent)))
+
+
 def _near_signatures(percent: int) -> Callable[[pa.Table], np.ndarray]:
     def near(table: pa.Table) -> np.ndarray:
         signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint16).reshape(-1, SIGNS).T
@@ -178,15 +203,15 @@ def near_duplicate_groups(
 
     held = profiles.select("set_id", F.explode("keys").alias("key"))
     shared = held.groupBy("key").agg(F.min("set_id").alias("region"), F.max("set_id").alias("other")).where("region <> other")
-    regions = stored(held.join(stored(shared.drop("other")), "key").select("region", "set_id").distinct())
+    shared = stored(shared.drop("other"))
+    regions = stored(likely_in(held, "key", shared).join(shared, "key").select("region", "set_id").distinct())
     one = F.min(F.struct("doc_id", "version", "n_shingles", "signs")).alias("one")
     wanted = profiles.join(regions.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(one)
     sets = stored(wanted.select("set_id", "one.*"))
-    close = _links_in_blocks(regions.join(sets.select("set_id", "n_shingles", "signs"), "set_id"), F.lit(0), _near_signatures(percent))
-    families = connected_components(close).select(F.col("id").alias("set_id"), F.col("label").alias("region"))
+    families = connected_components(_close(regions, sets, percent)).select(F.col("id").alias("set_id"), F.col("label").alias("region"))
 
-    sought = stored(sets.join(families, "set_id", "left_semi").select(F.col("doc_id").alias("of"), F.col("version").alias("at")))
-    found = texts.join(sought, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("at")), "left_semi")
+    sought = stored(sets.join(families, "set_id", "left_semi").select(F.col("doc_id").alias("of"), "version"))
+    found = likely_in(texts, "version", sought).join(sought, F.col("doc_id").eqNullSafe(F.col("of")) & (texts["version"] == sought["version"]), "left_semi")
     whole = _whole_sets(found, words).groupBy("set_id").agg(F.first("shingles").alias("shingles"))
     links = _links_in_blocks(whole.join(families, "set_id"), F.size("shingles") / BLOCK_SHINGLES, _near_sets(percent))
     labels = connected_components(links).withColumnRenamed("id", "set_id")

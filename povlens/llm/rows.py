@@ -46,6 +46,21 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_in(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 1 << 27) -> DataFrame:
+    """All rows whose `key` is in the column of that name in `wanted`, and few others; NULL keys are dropped.
+
+    Keys are looked up in a map of `bits` bits, 16 MB by default, that every executor gets. With very many
+    wanted keys it lets more rows through, so an exact join must follow; that join then moves less.
+    """
+    at = F.pmod(F.xxhash64(key), F.lit(bits))
+    maps = wanted.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(at).alias("bucket"))
+    maps = maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("map"))
+    bit = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(maps), F.bitmap_bucket_number(at) == F.col("bucket"))
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of finished steps now, not when its JVM next runs short of memory."""
     spark._jvm.System.gc()
