@@ -14,8 +14,10 @@ from povlens.plans import analytics as an
 from povlens.plans import indicator_analytics as ia
 from povlens.plans import indicators as ind
 from povlens.plans import revisions as rv
+from povlens.plans import stored
 from povlens.plans import survey_analytics as sa
 from povlens.plans import surveys as sv
+from povlens.plans import versions
 from povlens.plans import warehouse as wh
 from povlens.session import checkpoint_root, scoped_folder, warehouse_root
 from povlens.sources.validation import raw_schema_problems
@@ -426,15 +428,27 @@ GROUP BY ci.region_name, ci.year
 """
 
 
-def adhoc_sql_over_warehouse(spark: SparkSession, root: str, text: str = EXAMPLE_SQL) -> DataFrame:
-    """Runs SQL over the stored analytical tables by name (an example statement by default).
-
-    The tables are built first if the catalog has none of this input.
-    """
+def _warehouse(spark: SparkSession, root: str) -> str:
+    """Folder of the stored tables of this input, which are built first if there are none."""
     out = scoped_folder(warehouse_root(spark), "build", root)
-    if not all(wh.is_stored(spark, name, out) for name in wh.STORED_TABLES):
+    if not versions.version_paths(spark, out):
         wh.build_warehouse(spark, wh.RawExports(spark, root), out)
-    return spark.sql(text)
+    return out
+
+
+def adhoc_sql_over_warehouse(spark: SparkSession, root: str, text: str = EXAMPLE_SQL) -> DataFrame:
+    """Runs SQL over the stored analytical tables by name (an example statement by default)."""
+    return versions.sql_on_version(spark, _warehouse(spark, root), text)
+
+
+def warehouse_answers(spark: SparkSession, root: str) -> DataFrame:
+    """The five analytical questions, answered from the stored tables."""
+    return stored.warehouse_answers(versions.open_version(spark, _warehouse(spark, root)))
+
+
+def warehouse_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five rows of both stored wide tables."""
+    return stored.warehouse_preview(versions.open_version(spark, _warehouse(spark, root)))
 
 
 # ------------------------------------------------------------------- streaming

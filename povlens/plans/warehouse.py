@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from povlens.catalog import POVERTY_ESTIMATES_SCHEMA
 from povlens.plans import indicators as ind
 from povlens.plans import surveys as sv
+from povlens.plans.revisions import apply_revisions, latest_revisions
+from povlens.plans.versions import publish_paths
 from povlens.session import materialize
 from povlens.sources.io import (
     register_table,
@@ -102,6 +104,11 @@ class Derived:
     def country_indicators(self) -> DataFrame:
         return ind.country_indicators(self.indicators_in_scope(), self.country_dimension(), self.region_dimension())
 
+    def revised_country_indicators(self) -> DataFrame:
+        """The wide table with the latest revision of every cell applied."""
+        revised, _unmatched = apply_revisions(self.indicators_in_scope(), latest_revisions(self.raw.indicator_revisions()))
+        return ind.country_indicators(revised, self.country_dimension(), self.region_dimension())
+
     def poverty_surveys(self) -> DataFrame:
         return sv.poverty_surveys(self.surveys_clean(), self.country_dimension(), self.region_dimension())
 
@@ -174,13 +181,14 @@ def build_warehouse(
     spark: SparkSession, raw: RawExports, out_dir: str, database: str | None = None, quarantine: bool = False
 ) -> DataFrame:
     """Builds every table and stores country_indicators, poverty_surveys and
-    region as catalog tables, replacing earlier versions (reruns never double
-    rows). Returns (table_name, row_count, column_count) per stored table.
-
-    Every build writes to a folder of its own, `out_dir`/v=<time>, and the catalog
-    changes over once all tables are complete, so a failed build leaves the
-    stored tables as they were. Folders of earlier builds stay until their owner
-    removes them."""
+    region, replacing earlier versions (reruns never double rows). Returns
+    (table_name, row_count, column_count) per stored table.
+
+    Every build writes to a folder of its own, `out_dir`/v=<time>, and is then published
+    as one version of all three tables (see `plans.versions`), so a failed build leaves
+    the stored tables as they were. The catalog's tables of the same names change over
+    one after another; read a version where all three must fit together. Folders of
+    earlier builds stay until their owner removes them."""
     version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     paths = build_tables(spark, raw, f"{out_dir}/v={version}", quarantine)
     prefix = f"{database}." if database else ""
@@ -191,19 +199,12 @@ def build_warehouse(
         "poverty_surveys": paths["poverty_surveys"],
         "region": paths["region_dimension"],
     }
+    publish_paths(spark, out_dir, sources)
     for name, path in sources.items():
         register_table(spark, prefix + name, path)
     return stored_table_shapes(spark, [prefix + n for n in STORED_TABLES])
 
 
-def is_stored(spark: SparkSession, name: str, out_dir: str) -> bool:
-    """Whether the catalog table `name` exists and comes from a build under `out_dir`."""
-    if not spark.catalog.tableExists(name):
-        return False
-    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    return f"{out_dir.split(':', 1)[-1].lstrip('/')}/v=" in details.get("Location", "")
-
-
 def stored_table_shapes(spark: SparkSession, names: list[str]) -> DataFrame:
     parts = []
     for name in names:
@@ -289,7 +290,7 @@ def load_csv_exports(spark: SparkSession, poverty_csv: str, series_csv: str, out
     the typed tables are written as Parquet and read back from there.
     """
     from povlens.catalog import INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN
-    from povlens.sources.io import read_csv_typed
+    from povlens.sources.csv_text import read_csv_typed
 
     tables = {
         "poverty_estimates": read_csv_typed(spark, poverty_csv, POVERTY_ESTIMATES_SCHEMA),
@@ -313,8 +314,6 @@ def apply_revisions_to_stored(spark: SparkSession, table: str, revisions: DataFr
     `<base>/unmatched/v=<n>`. Applying the same feed again yields the same
     values. Returns the unmatched revisions.
     """
-    from povlens.plans.revisions import apply_revisions, latest_revisions
-
     current = spark.table(table)
     location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r[0] == "Location"]
     path = location[0][1] if location else ""

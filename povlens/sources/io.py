@@ -131,76 +131,22 @@ class MissingColumnsError(ValueError):
     """A raw file lacks a column the jobs require."""
 
 
-def read_csv_typed(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    extra_double_pattern: str | None = None,
-) -> DataFrame:
-    """Reads raw CSV text by header name, turning every missing token into NULL.
-
-    All fields are read as text first, so a token such as `NA` can never turn a
-    numeric column into a string column or become NaN; each column is then cast
-    to its declared type. Columns matching `extra_double_pattern` (year columns
-    of the wide export) are cast to double as well. A header lacking a declared
-    column raises :class:`MissingColumnsError`. Column names come from the
-    first file's header; a later file with fewer fields per row fails the load
-    (FAILFAST) instead of shifting values into the wrong columns.
-    """
-    raw = spark.read.options(
-        header="true",
-        inferSchema="false",
-        quote='"',
-        escape='"',
-        multiLine="true",
-        ignoreLeadingWhiteSpace="false",
-        ignoreTrailingWhiteSpace="false",
-        nullValue="\u0000never\u0000",
-        emptyValue="",
-        mode="FAILFAST",
-    ).csv(path)
-    header = raw.columns
-    missing = [f.name for f in schema.fields if f.name not in header]
-    if missing:
-        raise MissingColumnsError(f"{path}: header lacks required columns {missing}")
-    targets: list[tuple[str, T.DataType]] = [(f.name, f.dataType) for f in schema.fields]
-    if extra_double_pattern:
-        import re
-
-        rx = re.compile(extra_double_pattern)
-        targets += [(c, T.DoubleType()) for c in header if rx.match(c) and c not in schema.names]
-    tokens = list(MISSING_TOKENS + MORE_MISSING_TOKENS)
-    cols = []
-    for name, dtype in targets:
-        c = F.col(f"`{name}`")
-        text = F.when(c.isin(tokens) | c.isNull(), F.lit(None).cast("string")).otherwise(c)
-        if isinstance(dtype, T.StringType):
-            cols.append(text.alias(name))
-        elif isinstance(dtype, T.BooleanType):
-            lowered = F.lower(text)
-            cols.append(
-                F.when(lowered.isin("true", "1"), F.lit(True))
-                .when(lowered.isin("false", "0"), F.lit(False))
-                .otherwise(F.lit(None).cast("boolean"))
-                .alias(name)
-            )
-        elif isinstance(dtype, (T.IntegerType, T.LongType)):
-            # Exports may write whole numbers as 2011.0; parse as double, then cast.
-            cols.append(text.cast("double").cast(dtype).alias(name))
-        else:
-            cols.append(text.cast(dtype).alias(name))
-    return raw.select(*cols)
-
-
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Points the catalog table `name` at the Parquet folder `path`, replacing
-    any earlier definition, so reruns (also from a new session) never double rows."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Points the catalog table `name` at the Parquet folder `path`, so reruns never double rows.
+
+    A table with the same columns changes over in one step; only one whose columns
+    changed is dropped and created anew.
+    """
     location = path.replace("'", "\\'")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
 
-def load_table(df: DataFrame, name: str, path: str) -> None:
+def store_table(df: DataFrame, name: str, path: str) -> None:
     """Creates or replaces a stored table: writes `df` to `path`, then registers it."""
     write_parquet(df, path)
     register_table(df.sparkSession, name, path)

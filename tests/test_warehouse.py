@@ -85,7 +85,7 @@ def test_partitioned_store(spark, raw, tmp_path):
 
 def test_csv_load_turns_tokens_into_nulls(spark, tmp_path):
     from povlens.catalog import POVERTY_ESTIMATES_SCHEMA
-    from povlens.sources.io import read_csv_typed
+    from povlens.sources.csv_text import read_csv_typed
 
     header = ",".join(f.name for f in POVERTY_ESTIMATES_SCHEMA.fields)
     # Made-up survey row; NULLs written as the different missing-value tokens.
@@ -132,10 +132,10 @@ def test_quarantine_build_keeps_bad_rows_out(spark, raw, tmp_path):
 def test_revisions_upsert_into_stored_long_table(spark, raw, tmp_path, data_dir):
     from povlens.plans.indicators import indicators_long
     from povlens.plans.revisions import apply_revisions, latest_revisions
-    from povlens.sources.io import load_table
+    from povlens.sources.io import store_table
 
     long = indicators_long(raw.indicator_series())
-    load_table(long, "povtest_long", str(tmp_path / "long" / "v=0"))
+    store_table(long, "povtest_long", str(tmp_path / "long" / "v=0"))
     feed = raw.indicator_revisions()
     unmatched = wh.apply_revisions_to_stored(spark, "povtest_long", feed, str(tmp_path / "long"))
     once = spark.table("povtest_long")
@@ -150,7 +150,7 @@ def test_revisions_upsert_into_stored_long_table(spark, raw, tmp_path, data_dir)
 
 def test_csv_load_rejects_file_with_other_header(spark, tmp_path):
     from povlens.catalog import INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN
-    from povlens.sources.io import read_csv_typed
+    from povlens.sources.csv_text import read_csv_typed
 
     folder = tmp_path / "series"
     folder.mkdir()
@@ -163,7 +163,7 @@ def test_csv_load_rejects_file_with_other_header(spark, tmp_path):
 
 def test_csv_load_edge_files(spark, tmp_path):
     from povlens.catalog import INDICATOR_ID_FIELDS, YEAR_COLUMN_PATTERN
-    from povlens.sources.io import read_csv_typed
+    from povlens.sources.csv_text import read_csv_typed
 
     # Made-up export: quoted numbers, a doubled quote and a trailing unnamed column.
     folder = tmp_path / "quoted"
