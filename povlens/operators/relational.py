@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from povlens.functions.scalar import extract_number
+from povlens.session import materialize
 from povlens.sources.io import require_columns
 
 
@@ -49,11 +50,6 @@ def filter_on_derived(df: DataFrame, name: str, expr: Column, condition: Column)
     return df.withColumn(name, expr).where(condition)
 
 
-def run_sql(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
-    """Runs SQL text over DataFrames passed by name (`{name}` placeholders)."""
-    return spark.sql(text, **frames)
-
-
 # ---------------------------------------------------------------------- joins
 
 
@@ -103,16 +99,33 @@ def lookup_join(df: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]],
 
 
 def outer_merge(base: DataFrame, named_frames: Sequence[tuple[str, DataFrame]], on: Sequence[str]) -> DataFrame:
-    """N-way full outer join with merged keys.
+    """N-way full outer join with merged keys, in a single shuffle.
 
     On a name clash the accumulated left side keeps its name and the right
-    side's column gets the suffix `_<name>`.
+    side's column gets the suffix `_<name>`. The rows of all tables are put
+    under each other and meet in one aggregation by key, where a chain of joins would
+    shuffle for every table. As in a join, repeated keys combine with each
+    other, and rows with a NULL key match nothing.
     """
-    out = base
+    taken, frames = set(base.columns), [(base, {c: c for c in base.columns if c not in on})]
     for name, frame in named_frames:
-        clash = {c: f"{c}_{name}" for c in frame.columns if c in out.columns and c not in on}
-        out = out.join(frame.withColumnsRenamed(clash) if clash else frame, list(on), "full")
-    return out
+        names = {c: f"{c}_{name}" if c in taken else c for c in frame.columns if c not in on}
+        taken |= set(names.values())
+        frames.append((frame, names))
+
+    no_key = F.lit(False)
+    for k in on:
+        no_key = no_key | F.col(k).isNull()
+    tagged = None
+    for i, (frame, names) in enumerate(frames):
+        own = F.struct(F.lit(i).alias("__table"), *[F.col(f"`{c}`").alias(new) for c, new in names.items()]).alias(f"__{i}")
+        alone = F.when(no_key, F.struct(F.lit(i).alias("table"), F.monotonically_increasing_id().alias("row"))).alias("__alone")
+        rows = frame.select(*on, alone, own)
+        tagged = rows if tagged is None else tagged.unionByName(rows, allowMissingColumns=True)
+    out = tagged.groupBy(*on, "__alone").agg(*[F.collect_list(f"__{i}").alias(f"__{i}") for i in range(len(frames))])
+    for i in range(len(frames)):
+        out = out.withColumn(f"__{i}", F.explode_outer(f"__{i}"))
+    return out.select(*on, *[F.col(f"__{i}.`{new}`") for i, (_, names) in enumerate(frames) for new in names.values()])
 
 
 # --------------------------------------------------------------- aggregations
@@ -133,17 +146,27 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Column) -> DataF
 # -------------------------------------------------------------------- windows
 
 
-def lag_value(
-    df: DataFrame,
-    col: str,
-    partition_by: Sequence[str],
-    order_by: Sequence[Column | str],
-    offset: int = 1,
-    name: str | None = None,
-) -> DataFrame:
-    """The previous row's value within a partition; NULL on the first row."""
-    w = Window.partitionBy(*partition_by).orderBy(*[_c(o) for o in order_by])
-    return df.withColumn(name or f"prev_{col}", F.lag(col, offset).over(w))
+def lag_value(df: DataFrame, col: str, partition_by: Sequence[str], order_by: Sequence[str], name: str | None = None) -> DataFrame:
+    """The previous row's value within a group; NULL on the first row. NULLs in `order_by` come first.
+
+    Rows are range-partitioned by group and order, so a large group spreads over several
+    tasks. Each range hands the value of its last row to the next range of the group.
+    """
+    name = name or f"prev_{col}"
+    at = F.struct(*order_by)
+    # Written once, because the range numbers must be the same for both readers.
+    placed = materialize(df.repartitionByRange(*partition_by, *order_by).withColumn("__range", F.spark_partition_id()))
+    in_range = Window.partitionBy(*partition_by, "__range").orderBy(*order_by)
+    last = placed.groupBy(*partition_by, "__range").agg(F.max_by(F.struct(col), at).alias("__last"))
+    handed = F.lag("__last").over(Window.partitionBy(*partition_by).orderBy("__range"))
+    edges = last.select(F.struct(*partition_by, "__range").alias("__of"), handed.alias("__handed"))
+    lagged = placed.select(
+        "*",
+        F.struct(*partition_by, "__range").alias("__at"),
+        F.lag(F.struct(col)).over(in_range).alias("__previous"),
+    )
+    joined = lagged.join(edges, F.col("__at") == F.col("__of"))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], F.coalesce("__previous", "__handed")[col].alias(name))
 
 
 # ------------------------------------------------------------------- ordering
@@ -178,8 +201,6 @@ def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     are then range-partitioned by group and value, and each partition's total
     shifts the positions in the next: no task holds a whole group.
     """
-    from povlens.session import materialize
-
     counts = df.groupBy(F.struct(*[F.col(k) for k in keys]).alias("__k"), F.col(value).alias("__v")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -224,8 +245,6 @@ def rank_within_groups(
     Rows with a NULL `value` are ranked last. Ranks come from `value_positions`,
     one for each distinct value, so a group of any size spreads over tasks.
     """
-    from povlens.session import materialize
-
     df = materialize(df)
     positions = value_positions(df, keys, value)
     above = F.col("filled") - F.col("before") - F.col("rows") if descending else F.col("before")

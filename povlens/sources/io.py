@@ -91,7 +91,8 @@ def _csv_options(quote_all: bool = False) -> dict[str, str]:
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """Overwrites a CSV folder: a header row, quotes doubled, NULL as an empty field.
 
-    Empty strings are written as `""` so they read back as empty, not NULL.
+    Empty strings are written as `""` so they read back as empty, not NULL. With
+    `quote_all` every field has quotes and NULLs are `""` too, for readers that expect it.
     """
     df.write.mode("overwrite").options(**_csv_options(quote_all)).csv(path)
 

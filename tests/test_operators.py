@@ -77,6 +77,18 @@ def test_outer_merge_suffixes_right_clash(spark):
     }
 
 
+def test_outer_merge_equals_a_chain_of_joins_in_one_shuffle(spark):
+    frame = lambda rows, col: spark.createDataFrame(rows, f"k string, {col} int")
+    a, b = frame([("x", 1), ("x", 2), (None, 3)], "a"), frame([("x", 4), ("y", None), (None, 5), (None, 5)], "b")
+    c = frame([("x", 6), ("x", 7), ("z", 8)], "c")
+    merged = outer_merge(a, [("b", b), ("c", c)], ["k"])
+    chain = a.join(b, "k", "full").join(c, "k", "full")
+    assert sorted(merged.collect(), key=str) == sorted(chain.collect(), key=str)
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    merged.collect()
+    assert merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_joins_and_null_keys(spark):
     facts = spark.createDataFrame([("A", 1), ("A", 2), (None, 3), ("Z", 4)], "k string, v int")
     dims = spark.createDataFrame([("A", "x"), (None, "n")], "k string, name string")
@@ -123,6 +135,23 @@ def test_lag_spans_gaps(spark):
     assert out == {("A", 2010): None, ("A", 2015): 7.0, ("B", 2011): None}
 
 
+def test_lag_spreads_a_large_group_over_tasks(spark):
+    rows = [("hot" if i % 5 else f"c{i % 3}", i * 7 % 2003, None if i % 11 == 0 else float(i)) for i in range(2000)] + [(None, 1, 1.0), (None, 2, 2.0)]
+    df = spark.createDataFrame(rows, "c string, y int, v double").repartition(5)
+    # Keeps small ranges apart, as large ones are.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lagged = lag_value(df, "v", ["c"], ["y"])
+        ranges = df.repartitionByRange("c", "y").where("c = 'hot'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    before, expected = {}, set()
+    for c, y, v in sorted(rows, key=lambda r: (str(r[0]), r[1])):
+        expected.add((c, y, v, before.get(c)))
+        before[c] = v
+    assert {tuple(r) for r in lagged.collect()} == expected and ranges > 1
+
+
 def test_summarize_exact_quantiles_and_nulls(spark):
     df = spark.createDataFrame([(v, "t", None) for v in (1, 2, 4, 10, 11, 30, 31)], "n int, s string, e double")
     p = {r.column_name: r for r in summarize(df).collect()}

@@ -62,6 +62,14 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_quoted_csv_has_quotes_around_every_field(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1), ("b,c", 2)], "name string, n int").coalesce(1)
+    write_csv(df, str(tmp_path / "t"), quote_all=True)
+    lines = [line for f in (tmp_path / "t").glob("*.csv") for line in f.read_text().splitlines()]
+    assert lines[:2] == ['"name","n"', '"a","1"'] and lines[2] == '"b,c","2"'
+    assert sorted(read_csv(spark, str(tmp_path / "t"), df.schema).collect()) == sorted(df.collect())
+
+
 def test_partitioned_store(spark, raw, tmp_path):
     ci = wh.Derived(raw).country_indicators()
     path = str(tmp_path / "by_year")

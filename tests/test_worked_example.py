@@ -7,6 +7,8 @@ import pytest
 
 from builders import write_poverty, write_series
 from povlens import jobs
+from povlens.catalog import WIDE_TOPICS
+from povlens.operators.relational import outer_merge
 from povlens.plans import indicators as ind
 from povlens.plans.warehouse import Derived, RawExports
 
@@ -73,16 +75,13 @@ def test_country_indicators(spark, root):
     assert aaa["region_name"] == LAC and aaa["country_name"] == "Alpha"
 
 
-def test_fused_and_merged_country_indicators_agree(spark, root):
+def test_merged_topic_tables_equal_the_wide_table(spark, root):
     d = Derived(RawExports(spark, root))
-    s = d.indicators_in_scope()
-    topics = {t: ind.topic_table(s, t) for t in ("demography", "economy", "education", "employment", "health")}
-    merged = ind.country_indicators_from_topics(
-        topics, ind.life_expectancy(s), ind.population(s), d.country_dimension(), d.region_dimension()
-    )
-    fused = d.country_indicators()
-    assert merged.columns == fused.columns
-    assert merged.exceptAll(fused).count() == 0 and fused.exceptAll(merged).count() == 0
+    first, *others = [(t, ind.topic_table(d.indicators_in_scope(), t)) for t in WIDE_TOPICS]
+    merged = outer_merge(first[1], others, ["year", "country_code"])
+    wide = d.country_indicators().select(merged.columns)
+    measured = wide.dropna(how="all", subset=merged.columns[2:])
+    assert merged.count() > 0 and merged.exceptAll(wide).count() == 0 and measured.exceptAll(merged).count() == 0
 
 
 def test_poverty_surveys(spark, root):
