@@ -7,23 +7,20 @@ the same key: that chunk without one of its signs. Texts that share a key are co
 signatures: each with one other at first, which settles most keys, then all members of the
 keys that still join separate groups. Texts within the distance form families, and within
 families links are confirmed on the whole sets of shingles.
-
-Members of one key or family are compared in blocks by a few matrix operations, and a
-block yields no more links than it has members. No list of all pairs is ever written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from povlens.llm.components import connected_components
-from povlens.llm.rows import likely_in, stored
-from povlens.llm.shingles import mix, pieces, shingle_sets
+from povlens.llm.regions import similar_texts
+from povlens.llm.rows import stored
+from povlens.llm.shingles import hashed_sets, mix, pieces
 
 CHUNKS = 8
 WIDTH = 5
@@ -31,24 +28,9 @@ SIGNS = CHUNKS * WIDTH
 # With one more error than this, every chunk could have two.
 MOST_ERRORS = 2 * CHUNKS - 1
 
-# The members of a block, and about how many shingles they have.
-BLOCK_ROWS = 1024
-BLOCK_SHINGLES = 1 << 19
-_COLUMNS = 2048
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SIGNS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, sizes and identities of the texts' sets, and the shingles of them all."""
-    of, values = shingle_sets(texts, words)
-    n = np.bincount(of, minlength=len(texts))
-    starts = np.cumsum(n) - n
-    # Sets count as equal if their sizes and the sums of their mixed shingles are.
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D)))])
-    set_id = mix(sums[starts + n] - sums[starts] + n.astype(np.uint64)).view(np.int64)
-    return starts, n, set_id, values
-
-
 def signatures(starts: np.ndarray, n: np.ndarray, values: np.ndarray) -> np.ndarray:
     """One row of signs for each set that isn't empty."""
     at = starts[n > 0]
@@ -64,12 +46,12 @@ def chunk_keys(signs: np.ndarray) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame, words: int) -> DataFrame:
-    """doc_id, version, set_id, n_shingles, signs and keys of every text."""
+    """doc_id, version, set_id, n_shingles, sketch (the signs) and keys of every text."""
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in pieces(batch["text"]):
-                starts, n, set_id, values = _sets(part, words)
+                starts, n, set_id, values = hashed_sets(part, words)
                 signs = np.zeros((len(part), SIGNS), np.uint16)
                 signs[n > 0] = signatures(starts, n, values)
                 keys = chunk_keys(signs)
@@ -77,108 +59,9 @@ def _profiles(texts: DataFrame, words: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(held), pa.array(keys[n > 0].ravel()))
                 kept = [batch[c].slice(at, len(part)) for c in ("doc_id", "version")]
                 columns = [*kept, pa.array(set_id), pa.array(n), pa.array([row.tobytes() for row in signs]), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "set_id", "n_shingles", "signs", "keys"])
-
-    return texts.mapInArrow(computed, "doc_id long, version long, set_id long, n_shingles long, signs binary, keys array<long>")
-
-
-def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
-    """set_id and shingles of every text."""
-
-    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in pieces(batch["text"]):
-                _, n, set_id, values = _sets(part, words)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(values.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(set_id), lists], ["set_id", "shingles"])
-
-    return texts.select("text").mapInArrow(computed, "set_id long, shingles array<long>")
-
-
-def _links_in_blocks(members: DataFrame, load: Column, near: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Links (a, b) that connect those members of a region that `near` finds to be connected.
-
-    `members` has region and set_id, and what `near` needs to give a square matrix of booleans.
-    Regions are cut into blocks of about BLOCK_ROWS members and a total `load` of 1 each,
-    and every two blocks of a region meet in one group.
-    """
-
-    def linked(table: pa.Table) -> pa.Table:
-        close = near(table)
-        label = np.arange(len(close))
-        while True:
-            lower = np.where(close, label, len(close)).min(1, initial=len(close))
-            lower = np.minimum(label, lower)
-            if (lower == label).all():
-                break
-            label = lower[lower]
-        ids = table["set_id"].to_numpy()
-        other = ids != ids[label]
-        return pa.table({"a": ids[other], "b": ids[label][other]})
-
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(load))).cast("int")
-    sizes = members.groupBy("region").agg(blocks.alias("blocks")).where("blocks > 0")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    dealt = members.join(stored(sizes), "region").withColumn("own", own).withColumn("met", F.explode(F.expr("sequence(0, blocks - 1)")))
-    pair = [F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")]
-    return dealt.drop("blocks").groupBy("region", *pair).applyInArrow(linked, "a long, b long")
-
-
-def _close(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all that pairs in one region, within the distance and of fitting sizes, connect.
-
-    `regions` has region and set_id, and each region is named by its smallest member.
-    """
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "set_id", "n_shingles", "sketch", "keys"])
 
-    @F.arrow_udf("boolean")
-    def within(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(signs.to_pylist()), np.uint16).reshape(-1, SIGNS) for signs in (left, right))
-        return pa.array((a != b).sum(1) <= MOST_ERRORS)
-
-    sets = sets.select("set_id", "n_shingles", "signs")
-    heads = sets.select(F.col("set_id").alias("head"), F.col("signs").alias("other"), F.col("n_shingles").alias("n_other"))
-    first = regions.groupBy("set_id").agg(F.min("region").alias("head")).where("head <> set_id")
-    first = first.join(sets, "set_id").join(heads, "head")
-    first = first.where(100 * F.least("n_shingles", "n_other") >= percent * F.greatest("n_shingles", "n_other")).where(within("signs", "other"))
-    links = stored(first.select(F.col("head").alias("a"), F.col("set_id").alias("b")))
-    labels = connected_components(links).withColumnRenamed("id", "set_id")
-    grouped = regions.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    apart = grouped.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    members = regions.join(stored(apart.select("region")), "region", "left_semi").join(sets, "set_id")
-    return links.union(_links_in_blocks(members, F.lit(0), _near_signatures(percent)))
-
-
-def _near_signatures(percent: int) -> Callable[[pa.Table], np.ndarray]:
-    def near(table: pa.Table) -> np.ndarray:
-        signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint16).reshape(-1, SIGNS).T
-        equal = np.zeros((signs.shape[1],) * 2, np.uint8)
-        for sign in signs:
-            equal += sign[:, None] == sign
-        n = table["n_shingles"].to_numpy()
-        return (equal >= SIGNS - MOST_ERRORS) & (100 * n[:, None] >= percent * n) & (100 * n >= percent * n[:, None])
-
-    return near
-
-
-def _near_sets(percent: int) -> Callable[[pa.Table], np.ndarray]:
-    def near(table: pa.Table) -> np.ndarray:
-        lists = table["shingles"].combine_chunks()
-        n = np.diff(lists.offsets.to_numpy())
-        _, column, holders = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        # Shingles of one member alone are in no intersection.
-        shared = holders > 1
-        row, column = np.repeat(np.arange(len(n)), n)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        both = np.zeros((len(n), len(n)), np.float32)
-        for first in range(0, int(shared.sum()), _COLUMNS):
-            low, high = np.searchsorted(column, [first, first + _COLUMNS])
-            held = np.zeros((len(n), _COLUMNS), np.float32)
-            held[row[low:high], column[low:high] - first] = 1
-            both += held @ held.T
-        return 100 * both.astype(np.int64) >= percent * (n[:, None] + n - both.astype(np.int64))
-
-    return near
+    return texts.mapInArrow(computed, "doc_id long, version long, set_id long, n_shingles long, sketch binary, keys array<long>")
 
 
 def near_duplicate_groups(
@@ -201,21 +84,10 @@ def near_duplicate_groups(
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("version"))
     profiles = stored(_profiles(texts, words))
 
-    held = profiles.select("set_id", F.explode("keys").alias("key"))
-    shared = held.groupBy("key").agg(F.min("set_id").alias("region"), F.max("set_id").alias("other")).where("region <> other")
-    shared = stored(shared.drop("other"))
-    regions = stored(likely_in(held, "key", shared).join(shared, "key").select("region", "set_id").distinct())
-    one = F.min(F.struct("doc_id", "version", "n_shingles", "signs")).alias("one")
-    wanted = profiles.join(regions.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(one)
-    sets = stored(wanted.select("set_id", "one.*"))
-    families = connected_components(_close(regions, sets, percent)).select(F.col("id").alias("set_id"), F.col("label").alias("region"))
-
-    sought = stored(sets.join(families, "set_id", "left_semi").select(F.col("doc_id").alias("of"), "version"))
-    found = likely_in(texts, "version", sought).join(sought, F.col("doc_id").eqNullSafe(F.col("of")) & (texts["version"] == sought["version"]), "left_semi")
-    whole = _whole_sets(found, words).groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    links = _links_in_blocks(whole.join(families, "set_id"), F.size("shingles") / BLOCK_SHINGLES, _near_sets(percent))
-    labels = connected_components(links).withColumnRenamed("id", "set_id")
+    def within(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+        return ((a != b).sum(-1) <= MOST_ERRORS) & (100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b))
 
+    labels = similar_texts(texts, profiles, words, percent, within, np.uint16)
     rows = profiles.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
     rows = stored(rows.select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label")))
     smallest = stored(rows.where("n_shingles > 0").groupBy("label").agg(F.min("doc_id").alias("smallest")))

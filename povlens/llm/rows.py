@@ -59,8 +59,3 @@ def likely_in(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 1 << 27)
     byte = F.conv(F.hex(F.substring("map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = rows.join(F.broadcast(maps), F.bitmap_bucket_number(at) == F.col("bucket"))
     return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle files of finished steps now, not when its JVM next runs short of memory."""
-    spark._jvm.System.gc()

@@ -89,6 +89,17 @@ def shingle_sets(texts: pa.Array, words: int = 5, last: np.ndarray | None = None
     return of[new], shingles[new]
 
 
+def hashed_sets(texts: pa.Array, words: int, last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, sizes and identities of the texts' sets, and the shingles of them all."""
+    of, values = shingle_sets(texts, words, last)
+    n = np.bincount(of, minlength=len(texts))
+    starts = np.cumsum(n) - n
+    # Sets count as equal if their sizes and the sums of their mixed shingles are.
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ np.uint64(0x5851F42D4C957F2D)))])
+    set_id = mix(sums[starts + n] - sums[starts] + n.astype(np.uint64)).view(np.int64)
+    return starts, n, set_id, values
+
+
 def pieces(texts: pa.Array, most: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
     """The array in parts of at most about `most` bytes, with their positions; a longer text stands alone."""
     sizes = np.cumsum(np.asarray(pc.binary_length(texts)))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from povlens.llm import byte_bpe, exact_dedup, jaccard_join, language_id, license_scan, packing, quality
-from povlens.llm import secret_scan, token_counts, url_filter
+from povlens.llm import regions, secret_scan, token_counts, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,7 +91,7 @@ def test_exact_duplicates_equal_grouping_by_text(odd):
 
 
 def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "SMALL_REGION", 6)
+    monkeypatch.setattr(regions, "BLOCK_ROWS", 6)
     monkeypatch.setattr(jaccard_join, "CROWDED", 8)
     draw = random.Random(3)
     words = [f"w{i}" for i in range(300)]
@@ -240,15 +240,11 @@ def test_near_duplicates_are_found_if_files_are_split_anew(spark, tmp_path, resp
     texts = [" ".join([*(f"w{i % 20}x{k}" for k in range(60)), f"end{i}"]) for i in range(40)]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
     documents = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    monkeypatch.setattr(jaccard_join, "free_shuffles", lambda spark: resplit())
+    compare = jaccard_join.similar_texts
+    monkeypatch.setattr(jaccard_join, "similar_texts", lambda *given: resplit() or compare(*given))
     found = jaccard_join.near_duplicates(documents)
     assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(i, i % 20) for i in range(40)}
 
-    moving = documents.withColumn("number", F.monotonically_increasing_id())
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    with pytest.raises(RuntimeError, match="documents changed"):
-        jaccard_join.near_duplicates(moving, row_col="number")
-
 
 def test_rare_languages_are_learnt(spark):
     rows = [(i, f"some common words {i}", "en") for i in range(2000)] + [(5000, "sjaldgæf orð", "is"), (5001, "harvinaisia sanoja", "fi")]

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from povlens.llm import hamming_join
+from povlens.llm import hamming_join, regions
 from povlens.llm.hamming_join import near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -28,7 +28,7 @@ def plain(rows, words=3, percent=85):
 
 @pytest.mark.parametrize("block", [7, 512])
 def test_groups_equal_comparing_all_pairs(odd, spark, monkeypatch, block):
-    monkeypatch.setattr(hamming_join, "BLOCK_ROWS", block)
+    monkeypatch.setattr(regions, "BLOCK_ROWS", block)
     draw = random.Random(6)
     words = [f"w{i}" for i in range(400)]
     bases = [draw.choices(words, k=draw.randrange(1, 150)) for _ in range(15)]
