@@ -27,11 +27,11 @@ _COLUMNS = 2048
 Bound = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def links_in_blocks(members: DataFrame, load: Column, near: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+def links_in_blocks(members: DataFrame, load: Column, content: DataFrame, near: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Links (a, b) that connect those members of a region that `near` finds to be connected.
 
-    `members` has region and set_id, and what `near` needs to give a square matrix of booleans.
-    Regions are cut into blocks of about BLOCK_ROWS members and a total `load` of 1 each,
+    `members` has region and set_id, `content` has set_id and what `near` needs to give a square
+    matrix of booleans; it moves only once its rows know their blocks. Regions are cut into blocks of about BLOCK_ROWS members and a total `load` of 1 each,
     and every two blocks of a region meet in one group.
     """
 
@@ -51,8 +51,8 @@ def links_in_blocks(members: DataFrame, load: Column, near: Callable[[pa.Table],
     sizes = members.groupBy("region").agg(blocks.alias("blocks")).where("blocks > 0")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     dealt = members.join(stored(sizes), "region").withColumn("own", own).withColumn("met", F.explode(F.expr("sequence(0, blocks - 1)")))
-    pair = [F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")]
-    return dealt.drop("blocks").groupBy("region", *pair).applyInArrow(linked, "a long, b long")
+    dealt = stored(dealt.select("region", "set_id", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")))
+    return dealt.join(content, "set_id").groupBy("region", "low", "high").applyInArrow(linked, "a long, b long")
 
 
 def _sketches(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
@@ -83,13 +83,15 @@ def families(regions: DataFrame, sets: DataFrame, bound: Bound, kind: type) -> D
     labels = connected_components(links).withColumnRenamed("id", "set_id")
     grouped = regions.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     apart = grouped.groupBy("region").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    members = regions.join(stored(apart.select("region")), "region", "left_semi").join(sets, "set_id")
-    found = connected_components(links.union(links_in_blocks(members, F.lit(0), near)))
+    members = stored(regions.join(stored(apart.select("region")), "region", "left_semi"))
+    found = connected_components(links.union(links_in_blocks(members, F.lit(0), sets, near)))
     return found.select(F.col("id").alias("set_id"), F.col("label").alias("region"))
 
 
-def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """id and label of the sets (set_id, region, shingles) that similar ones of the same region connect.
+def similar_sets(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """id and label of the sets that similar ones of the same region connect.
+
+    `members` has region, set_id and n_shingles, `shingles` has set_id and shingles.
 
     Two sets are similar if their Jaccard similarity is `percent` or more, by exact comparison.
     """
@@ -111,7 +113,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
             both += held @ held.T
         return (100 + percent) * both.astype(np.int64) >= percent * (n[:, None] + n)
 
-    return connected_components(links_in_blocks(sets, F.size("shingles") / BLOCK_SHINGLES, near))
+    return connected_components(links_in_blocks(members, F.col("n_shingles") / BLOCK_SHINGLES, shingles, near))
 
 
 def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -143,9 +145,11 @@ def similar_texts(texts: DataFrame, profiles: DataFrame, words: int, percent: in
     sets = stored(wanted.select("set_id", "one.*"))
     close = families(regions, sets, bound, kind)
 
-    # Texts are found again by doc_id and content, which no new scan of the input can change.
-    sought = stored(sets.join(close, "set_id", "left_semi").select(F.col("doc_id").alias("of"), "version"))
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (texts["version"] == sought["version"])
-    found = likely_in(texts, "version", sought).join(sought, same, "left_semi")
+    members = stored(close.join(sets, "set_id").select("region", "set_id", "n_shingles", F.col("doc_id").alias("of"), "version"))
+
+    # Texts are found again by doc_id and content, which no new scan of the input can change. Each is sought once,
+    # so this inner join only filters; a semi-join would be moved before the look at the map.
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (texts["version"] == members["version"])
+    found = likely_in(texts, "version", members).join(members.select("of", "version"), same).select("text")
     whole = _whole_sets(found, words).groupBy("set_id").agg(F.first("shingles").alias("shingles"))
-    return similar_sets(whole.join(close, "set_id"), percent).withColumnRenamed("id", "set_id")
+    return similar_sets(members, whole, percent).withColumnRenamed("id", "set_id")
