@@ -389,6 +389,12 @@ def revision_value_changes(spark: SparkSession, root: str) -> DataFrame:
     return rv.revision_value_changes(rv.latest_revisions(raw.indicator_revisions()), raw.indicator_series())
 
 
+def indicator_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which value every revised indicator cell held, from when until when."""
+    raw = wh.RawExports(spark, root)
+    return rv.indicator_value_history(raw.indicator_revisions(), raw.indicator_series())
+
+
 # ------------------------------------------------------ builds, stores, checks
 
 

@@ -126,6 +126,24 @@ def revision_value_changes(latest: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def indicator_value_history(revisions: DataFrame, series: DataFrame) -> DataFrame:
+    """Which value each revised cell held, and from when until when.
+
+    The export's own value comes first and has no start; the value that holds now has no
+    end. Of revisions published at the same moment only the one with the largest id counts.
+    """
+    counted = revisions.groupBy(*REV_KEY, F.col("published_at").alias("valid_from")).agg(
+        F.max_by(F.struct("value", "revision_id"), "revision_id").alias("w")
+    )
+    counted = counted.select(*REV_KEY, "w.value", "w.revision_id", "valid_from")
+    nothing = {"revision_id": F.lit(None).cast("long"), "valid_from": F.lit(None).cast(counted.schema["valid_from"].dataType)}
+    original = revision_value_changes(latest_revisions(revisions), series).select(*REV_KEY, F.col("old_value").alias("value"))
+    periods = counted.unionByName(original.withColumns(nothing))
+    # A cell has few revisions, so its periods fit in one task.
+    following = F.lead("valid_from").over(Window.partitionBy(*REV_KEY).orderBy(F.col("valid_from").asc_nulls_first()))
+    return periods.withColumn("valid_to", following)
+
+
 # Reference SQL (DuckDB dialect) over the raw exports registered as views under
 # their table names; the tests compare the plans above with it.
 
@@ -179,6 +197,21 @@ FROM r LEFT JOIN cells c ON c.country_code = r.country_code AND c.indicator_code
 WHERE (r.country_code, r.indicator_code) IN (SELECT (country_code, indicator_code) FROM indicator_series)
 """
 
+INDICATOR_VALUE_HISTORY_SQL = f"""
+WITH counted AS (
+  SELECT country_code, indicator_code, year, arg_max(struct_pack(v := value), revision_id).v AS value,
+         max(revision_id) AS revision_id, published_at AS valid_from
+  FROM indicator_revisions GROUP BY country_code, indicator_code, year, published_at
+),
+periods AS (
+  SELECT * FROM counted
+  UNION ALL
+  SELECT country_code, indicator_code, year, old_value, NULL, NULL FROM ({REVISION_VALUE_CHANGES_SQL})
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY country_code, indicator_code, year ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM periods
+"""
+
 REVISIONS_PER_DAY_SQL = """
 WITH d AS (SELECT DISTINCT revision_id, country_code, value IS NULL AS withdrawn,
                   CAST(date_trunc('day', published_at) AS TIMESTAMP) AS window_start
