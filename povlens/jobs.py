@@ -35,6 +35,13 @@ def surveys_clean(spark: SparkSession, root: str) -> DataFrame:
     return _d(spark, root).surveys_clean()
 
 
+def current_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the survey estimates without repeats, each in its newest version, and reads them back."""
+    out = scoped_folder(warehouse_root(spark), "current_surveys", root)
+    versions.publish(spark, out, {"current_surveys": sv.current_surveys(wh.RawExports(spark, root).poverty_in_order())})
+    return versions.open_version(spark, out)["current_surveys"]
+
+
 def region_dimension(spark: SparkSession, root: str) -> DataFrame:
     """One row per region code with the first region name seen in input order."""
     return _d(spark, root).region_dimension()

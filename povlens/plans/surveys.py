@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from povlens.catalog import DECILES, SURVEY_COLUMNS, SURVEY_DROPPED, SURVEY_KEY
+from povlens.catalog import DECILES, POVERTY_ESTIMATES_SCHEMA, SURVEY_COLUMNS, SURVEY_DROPPED, SURVEY_KEY
 from povlens.functions.scalar import extract_number, to_int
 from povlens.operators.relational import lookup_join
 from povlens.operators.reshape import unpivot
@@ -48,6 +48,27 @@ def surveys_clean(raw: DataFrame) -> DataFrame:
     )
 
 
+# What revisions of an estimate change, and names that are only spelled otherwise.
+_REVISED = ("gini", "headcount")
+_SPELLED = ("country_name", "region_name")
+
+
+def current_surveys(ordered: DataFrame) -> DataFrame:
+    """The cleaned estimates as they stand now: one row per estimate, in its newest version.
+
+    Rows that agree in all columns but names, Gini and headcount are deliveries of one estimate, and
+    its versions are as old as their first deliveries. So a late repeat of an old version
+    doesn't bring it back. Both steps pre-aggregate, so repeats hardly move.
+    """
+    columns = [c for c in ordered.columns if c not in (ORDER_FILE, ORDER_ROW)]
+    same = [c for c in columns if c not in _REVISED + _SPELLED]
+    first = F.min(F.struct(input_order().alias("at"), *_SPELLED)).alias("first")
+    versions = ordered.groupBy(*same, *_REVISED).agg(first)
+    newest = versions.groupBy(*same).agg(F.max(F.struct("first", *_REVISED)).alias("newest"))
+    place = {c: f"newest.{c}" for c in _REVISED} | {c: f"newest.first.{c}" for c in _SPELLED}
+    return surveys_clean(newest.select(*[F.col(place.get(c, c)).alias(c) for c in columns]))
+
+
 def places(ordered: DataFrame) -> DataFrame:
     """The distinct regions and countries of the estimates, with the first row of each in every file.
 
@@ -205,6 +226,14 @@ SELECT country_code, country_name, region_code, region_name, reporting_level, su
 FROM poverty_estimates
 """
 
+_SAME_ESTIMATE = ", ".join(f.name for f in POVERTY_ESTIMATES_SCHEMA.fields if f.name not in _REVISED + _SPELLED)
+CURRENT_SURVEYS_SQL = f"""
+WITH delivered AS (SELECT *, row_number() OVER () AS rn FROM poverty_estimates),
+versions AS (SELECT *, min(rn) OVER (PARTITION BY {_SAME_ESTIMATE}, gini, headcount) AS since FROM delivered),
+newest AS (SELECT *, max(since) OVER (PARTITION BY {_SAME_ESTIMATE}) AS current FROM versions)
+{SURVEYS_CLEAN_SQL.replace("FROM poverty_estimates", "FROM newest WHERE rn = current")}
+"""
+
 REGION_DIMENSION_SQL = """
 SELECT region_code, region_name FROM (
   SELECT region_code, region_name, row_number() OVER (PARTITION BY region_code ORDER BY rn) AS k
