@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from povlens.llm.rows import stored, texts_of
-from povlens.llm.units import UNITS_KEPT, UnitEncoder
+from povlens.llm.rows import by_size, stored, texts_of
+from povlens.llm.units import Recent, UnitEncoder
 
 # A slot (length, nth, many, sequence, offset) puts the pieces nth, nth + 1, ... of
 # a length into as many consecutive sequences, at the same offset in each.
@@ -31,6 +31,8 @@ Slot = tuple[int, int, int, int, int]
 
 # Letters that are one code point in any form, then ASCII signs.
 _PLAIN = re.compile(r" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
+# Such a word in lower case, or such signs.
+_WORD = re.compile("[a-zß-öø-ÿ]+|[!-&(-/:-@]+")
 
 
 class _Plan:
@@ -125,17 +127,30 @@ def _encoder(path: str) -> UnitEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, bytes] = {}
+    recent = Recent()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def compute(parts: list[str]) -> list[bytes]:
+        # Words are encoded many at a time and told apart by the tokens that end a word.
+        found = {}
+        for words in by_size(filter(_WORD.fullmatch, parts), 10_000):
+            ids = np.array(tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(ends_word[ids]) + 4).tolist()
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                found.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+        rest = [part for part in parts if part not in found]
+        each = tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        found.update((part, np.array(x.ids, "<u4").tobytes()) for part, x in zip(rest, each, strict=True))
+        return [found[part] for part in parts]
 
     def encode(texts: list[str]) -> Iterator[bytes]:
         # A word of plain letters and the signs after it are encoded apart, so few words are new.
         plain = map(_PLAIN.fullmatch, texts)
         parts = [(m[1].lower(), m[2]) if m else (text,) for text, m in zip(texts, plain, strict=True)]
-        if len(known) > UNITS_KEPT:
-            known.clear()
-        new = list({part for own in parts for part in own if part not in known})
-        ids = (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        known.update(zip(new, ids, strict=True))
+        known = recent.values(set().union(*parts), compute)
         return (b"".join(map(known.__getitem__, own)) for own in parts)
 
     return UnitEncoder(encode)

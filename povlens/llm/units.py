@@ -29,6 +29,30 @@ def cut(text: str) -> tuple[str, list[str]]:
     return start, units
 
 
+class Recent:
+    """Remembers the values of strings used lately, at most about twice `kept` and one batch.
+
+    When the memory is full a new one begins, and strings that are used again move over
+    from the one before. So frequent strings are computed once.
+    """
+
+    def __init__(self, kept: int = UNITS_KEPT):
+        self.kept = kept
+        self.known: dict = {}
+        self.older: dict = {}
+
+    def values(self, wanted: set[str], compute: Callable[[list[str]], Iterable]) -> dict:
+        """A dictionary with the values of all `wanted` strings; `compute` gets the new ones, in batches."""
+        if len(self.known) > self.kept:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = wanted.difference(known)
+        known.update({text: older[text] for text in missing if text in older})
+        for some in by_size(missing.difference(known), BATCH_CHARS):
+            known.update(zip(some, compute(some), strict=True))
+        return known
+
+
 class UnitEncoder:
     """Gives each text the values of its units, from a memory of bounded size.
 
@@ -38,18 +62,13 @@ class UnitEncoder:
 
     def __init__(self, encode: Callable[[list[str]], Iterable], kept: int = UNITS_KEPT):
         self.encode = encode
-        self.kept = kept
-        self.known: dict = {}
+        self.recent = Recent(kept)
 
     def __call__(self, texts: Iterable[str]) -> Iterable[list]:
         for batch in by_size(texts, BATCH_CHARS):
-            if len(self.known) > self.kept:
-                self.known.clear()
-            known = self.known
             parts = [cut(text) for text in batch]
-            new = list({unit for _, units in parts for unit in units if unit not in known})
-            for some in by_size(new, BATCH_CHARS):
-                known.update(zip(some, self.encode([" " + unit for unit in some]), strict=True))
+            wanted = set().union(*(units for _, units in parts))
+            known = self.recent.values(wanted, lambda some: self.encode([" " + unit for unit in some]))
             starts = self.encode([start for start, _ in parts])
             for start, (_, units) in zip(starts, parts, strict=True):
                 yield [start, *map(known.__getitem__, units)]
