@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from povlens.session import checkpoint_root
 
+_written: list[str] = []
+
 
 def texts_of(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id` and `text` (NULL becomes empty); every other column is left behind."""
@@ -43,9 +46,38 @@ def stored(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(place)
+    _written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def only_result(make: Callable[[], DataFrame]) -> DataFrame:
+    """Stores what `make` returns and deletes the tables that `make` itself stored on the way. One at a time."""
+    before = len(_written)
+    out = stored(make())
+    spark = out.sparkSession
+    for path in _written[before:-1]:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    del _written[before:-1]
+    return out
+
+
+def numbered_files(docs: DataFrame) -> DataFrame:
+    """`doc`, each row as a struct, and `row`, a number that stays the same however a scan splits the files.
+
+    A table that isn't read from files is stored first.
+    """
+    try:
+        files = docs.select(F.col("_metadata.file_path").alias("__file")).distinct()
+    except AnalysisException:
+        return numbered_files(stored(docs))
+    # One row for each file; 40 bits hold the place in a file.
+    numbers = stored(files.select("__file", F.row_number().over(Window.orderBy("__file")).cast("long").alias("__nth")))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    row = F.shiftleft("__nth", 40) + F.col("__at")
+    return placed.join(F.broadcast(numbers), "__file").select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+
+
 def likely_in(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 1 << 27) -> DataFrame:
     """All rows whose `key` is in the column of that name in `wanted`, and few others; NULL keys are dropped.
 
