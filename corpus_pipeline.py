@@ -1,7 +1,12 @@
-"""From raw documents to packed training sequences, in stages that each write a table."""
+"""From raw documents to packed training sequences, in stages that each write a table.
+
+Each stage takes a DataFrame that reads files, as the one before it wrote them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,36 +15,31 @@ from povlens.llm.jaccard_join import near_duplicates
 from povlens.llm.jobs import tokenizer_file, trusted_documents
 from povlens.llm.packing import pack_documents
 from povlens.llm.quality import judge_quality
-from povlens.llm.rows import stored
+from povlens.llm.rows import numbered_files, only_result, stored
 from povlens.llm.secret_scan import mask_secrets, train_ratios
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `row` isn't in `dropped`."""
-    return docs.join(stored(dropped.select("row")), "row", "left_anti").drop("row")
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents, written once with their numbers: a new scan may split the files, and number the rows, differently."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()))
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that `judge` keeps. It gets row, a number, doc_id and text, and returns `row` and `kept`."""
+    numbered = numbered_files(docs)
+    texts = numbered.select("row", "doc.doc_id", "doc.text")
+    dropped = only_result(lambda: judge(texts).where(~F.col("kept")).select("row"))
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    numbered = _numbered(docs)
-    judged = judge_quality(numbered, trusted_documents(spark, sf_dir), row_col="row")
-    return _without(numbered, judged.where(~F.col("kept")))
+    """Documents that fail a base rule or are unlike trusted text go."""
+    return _without(docs, lambda rows: judge_quality(rows, trusted_documents(spark, sf_dir), row_col="row"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    numbered = _numbered(docs)
-    return _without(numbered, exact_duplicates(numbered, row_col="row").where(~F.col("kept")))
+    """Of equal texts the document with the smallest doc_id stays, NULL last."""
+    return _without(docs, lambda rows: exact_duplicates(rows, row_col="row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group the document with the smallest doc_id stays, NULL last."""
-    numbered = _numbered(docs)
-    near = near_duplicates(numbered, row_col="row")
-    return _without(numbered, near.where(~F.col("kept")))
+    return _without(docs, lambda rows: near_duplicates(rows, row_col="row"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +49,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents' tokens, placed in sequences of 4096; one row per piece."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
