@@ -18,6 +18,7 @@ from povlens.plans import stored
 from povlens.plans import survey_analytics as sa
 from povlens.plans import surveys as sv
 from povlens.plans import versions
+from povlens.plans import welfare
 from povlens.plans import warehouse as wh
 from povlens.session import checkpoint_root, scoped_folder, warehouse_root
 from povlens.sources.validation import raw_schema_problems
@@ -363,12 +364,17 @@ def latest_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_indicator_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """The long indicator table with the latest revisions applied."""
+    """Stores the long indicator table with the latest revisions applied, and reads it back.
+
+    Revisions that match no row are stored beside it as `unmatched_revisions`, in the same version.
+    """
     raw = wh.RawExports(spark, root)
-    revised, _unmatched = rv.apply_revisions(
+    revised, unmatched = rv.apply_revisions(
         ind.indicators_long(raw.indicator_series()), rv.latest_revisions(raw.indicator_revisions())
     )
-    return revised
+    out = scoped_folder(warehouse_root(spark), "revised_indicators", root)
+    versions.publish(spark, out, {"indicators_long": revised, "unmatched_revisions": unmatched})
+    return versions.open_version(spark, out)["indicators_long"]
 
 
 def unmatched_indicator_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -528,6 +534,33 @@ def comparable_spells(spark: SparkSession, root: str) -> DataFrame:
     return sa.comparable_spells(_poverty(spark, root))
 
 
+def global_inequality(spark: SparkSession, root: str) -> DataFrame:
+    """Inequality among all people of the surveyed economies per reporting year."""
+    return welfare.global_inequality(_poverty(spark, root))
+
+
+def shared_prosperity(spark: SparkSession, root: str) -> DataFrame:
+    """Consumption growth of the poorest 40 percent next to everyone's, between comparable surveys."""
+    return welfare.shared_prosperity(_poverty(spark, root))
+
+
+def global_poverty(spark: SparkSession, root: str) -> DataFrame:
+    """Poverty of every region and the world for every year, surveys lined up to the same years."""
+    return welfare.global_poverty(_poverty(spark, root), _d(spark, root).country_dimension())
+
+
+def poverty_change_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Changes in poverty between surveys, split into growth and redistribution."""
+    return welfare.poverty_change_decomposition(_poverty(spark, root))
+
+
+def regional_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Every indicator per region and year, combined as its metadata says."""
+    raw = wh.RawExports(spark, root)
+    countries = wh.Derived(raw).country_dimension()
+    return ia.regional_aggregates(raw.indicator_series(), raw.series_meta(), raw.poverty_estimates(), countries)
+
+
 def survey_revision_diff(spark: SparkSession, root: str) -> DataFrame:
     """Estimate rows that revise the first-delivered row of their survey and line."""
     return sa.survey_revision_diff(wh.RawExports(spark, root).poverty_in_order())

@@ -231,6 +231,23 @@ def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Adds `<value>_so_far` for each of `values`: its sum over the group's rows up to this one in `order`.
+
+    Rows are range-partitioned by group and order, and each partition's total is added in the next,
+    so no task holds a whole group. Rows with a NULL key are left out.
+    """
+    ranges = df.repartitionByRange(*keys, *order)
+    # Written once, because the partition numbers must be the same for both readers.
+    placed = materialize(ranges.withColumn("__p", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*keys, "__p").agg(*[F.sum(v).alias(v) for v in values])
+    starts = blocks.select(*keys, "__p", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__{v}") for v in values])
+    so_far = Window.partitionBy(*keys, "__p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = [(F.col(f"__{v}") + F.sum(v).over(so_far)).alias(f"{v}_so_far") for v in values]
+    return placed.join(starts, [*keys, "__p"]).select(*df.columns, *sums)
+
+
 def rank_within_groups(
     df: DataFrame,
     keys: Sequence[str],

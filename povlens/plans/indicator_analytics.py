@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from povlens.catalog import POPULATION_BANDS
+from povlens.operators.profile import exact_percentiles
 from povlens.operators.relational import anti_join, semi_join
-from povlens.plans.indicators import INDICATORS_IN_SCOPE_SQL, INDICATORS_LONG_SQL, unpivot_years
-from povlens.plans.surveys import truncated_year
+from povlens.plans.indicators import INDICATORS_IN_SCOPE_SQL, INDICATORS_LONG_SQL, in_scope_wide, unpivot_years
+from povlens.plans.surveys import COUNTRY_DIMENSION_SQL, truncated_year
 from povlens.sources.validation import year_columns
 
 def wide_cell_means(wide: DataFrame) -> DataFrame:
@@ -198,6 +200,40 @@ def restrict_to_pairs(series: DataFrame, keys: DataFrame) -> DataFrame:
     return semi_join(series, keys.select("country_code", "indicator_code").distinct(), ["country_code", "indicator_code"])
 
 
+def regional_aggregates(series: DataFrame, meta: DataFrame, poverty: DataFrame, countries: DataFrame) -> DataFrame:
+    """Value of every indicator per region and year, combined as the metadata says.
+
+    Values of economies are added, averaged by population, or their exact median is taken.
+    Economies without a region and codes without one of these methods are left out, and weights
+    need all six population bands, with gaps between years filled. The metadata table
+    has a fixed size and is broadcast.
+    """
+    described = meta.select(F.col("series_code").alias("indicator_code"), "aggregation_method")
+    regions = countries.select("country_code", "region_code")
+
+    def values(*methods: str) -> DataFrame:
+        codes = F.broadcast(described.where(F.col("aggregation_method").isin(*methods)))
+        rows = series.join(codes.select("indicator_code"), "indicator_code", "left_semi")
+        return wide_cell_means(rows).join(codes, "indicator_code").join(regions, "country_code")
+
+    keys = ["region_code", "indicator_code", "year"]
+    bands = in_scope_wide(series, poverty).where(F.col("indicator_code").isin(*POPULATION_BANDS))
+    people = interpolate_missing_years(bands).groupBy("country_code", "year").agg(F.sum("value").alias("people"), F.count("*").alias("bands"))
+    people = people.where(F.col("bands") == len(POPULATION_BANDS)).drop("bands")
+    added = F.col("aggregation_method") == "Sum"
+    weighed = values("Sum", "Weighted average").join(people, ["country_code", "year"], "left")
+    sums = weighed.where(added | F.col("people").isNotNull()).groupBy(*keys, "aggregation_method").agg(
+        F.count("*").alias("economies"),
+        F.sum("value").alias("total"),
+        F.sum(F.col("value") * F.col("people")).alias("weighted"),
+        F.sum("people").alias("people"),
+    )
+    mean = F.when(F.col("people") != 0, F.col("weighted") / F.col("people"))
+    combined = sums.select(*keys, "aggregation_method", "economies", F.when(added, F.col("total")).otherwise(mean).alias("value"))
+    medians = exact_percentiles(values("Median"), keys, "value", [0.5], count_name="economies")
+    return combined.unionByName(medians.withColumnRenamed("q0", "value").withColumn("aggregation_method", F.lit("Median")))
+
+
 # Reference SQL (DuckDB dialect) over the raw exports registered as views under
 # their table names; the tests compare the plans above with it.
 
@@ -286,3 +322,23 @@ SELECT m.topic, count(*) AS described, count(p.filled) AS present, coalesce(sum(
 FROM series_meta m LEFT JOIN p ON p.indicator_code = m.series_code
 GROUP BY m.topic
 """
+
+REGIONAL_AGGREGATES_SQL = f"""
+WITH c AS (
+  SELECT country_code, indicator_code, year, avg(value) AS value FROM ({_CELLS_ALL}) WHERE value IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT country_code, year, sum(value) AS people FROM ({INTERPOLATE_MISSING_YEARS_SQL})
+  WHERE indicator_code IN ({", ".join(f"'{code}'" for code in POPULATION_BANDS)})
+  GROUP BY ALL HAVING count(*) = 6
+), v AS (
+  SELECT region_code, indicator_code, c.year, aggregation_method AS how, value, people
+  FROM c JOIN series_meta ON series_code = indicator_code
+         JOIN ({COUNTRY_DIMENSION_SQL}) d ON d.country_code = c.country_code
+         LEFT JOIN p ON p.country_code = c.country_code AND p.year = c.year
+  WHERE how IN ('Sum', 'Median') OR how = 'Weighted average' AND people IS NOT NULL
+)
+SELECT region_code, indicator_code, year, how AS aggregation_method, count(*) AS economies,
+       CASE how WHEN 'Sum' THEN sum(value) WHEN 'Median' THEN median(value)
+                ELSE sum(value * people) / nullif(sum(people), 0) END AS value
+FROM v GROUP BY region_code, indicator_code, year, how
+"""

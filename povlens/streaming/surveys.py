@@ -1,8 +1,8 @@
 """Survey export files ingested as they arrive in a folder.
 
-Files are read as a stream with the declared raw schema. Each micro-batch
-checks the footer schema of its files: a file lacking a required column is
-rejected as a whole and reported, never half-loaded. Accepted rows are
+The stream itself only lists new files. Each micro-batch checks the footer
+schema of its files: one that lacks a required column or has a wrong type is
+rejected as a whole and reported, never half-loaded. The others are read and
 cleaned (see `surveys_clean`) and written to a folder named by the batch
 id, with overwrite, so a batch re-run after a failure replaces its own
 output and a restart neither loses nor duplicates rows.
@@ -23,10 +23,11 @@ _FILE = "__source_file"
 def survey_file_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """The path of each row's file; none of the files' columns are read."""
     reader = spark.readStream.schema(POVERTY_ESTIMATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder}/{glob}").withColumn(_FILE, F.col("_metadata.file_path"))
+    return reader.parquet(f"{folder}/{glob}").select(F.col("_metadata.file_path").alias(_FILE))
 
 
 def _ingest_batch(base: str):
@@ -38,9 +39,9 @@ def _ingest_batch(base: str):
             fatal = [p for p in poverty_estimates_problems(spark.read.parquet(path).schema) if p[2] != "extra"]
             if fatal:
                 rejected.append((batch_id, path, ", ".join(f"{p[1]}: {p[2]}" for p in fatal)))
-        bad = [r[1] for r in rejected]
-        good = batch.where(~F.col(_FILE).isin(bad)) if bad else batch
-        surveys_clean(good.drop(_FILE)).write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
+        good = sorted(set(files) - {r[1] for r in rejected})
+        rows = spark.read.schema(POVERTY_ESTIMATES_SCHEMA).parquet(*good) if good else spark.createDataFrame([], POVERTY_ESTIMATES_SCHEMA)
+        surveys_clean(rows).write.mode("overwrite").parquet(f"{base}/table/batch={batch_id}")
         report = spark.createDataFrame(rejected, "batch_id long, file_path string, problems string")
         report.write.mode("overwrite").parquet(f"{base}/rejected/batch={batch_id}")
 

@@ -14,6 +14,7 @@ from povlens.operators.relational import (
     outer_merge,
     rename_columns,
     reorder_columns,
+    running_sums,
     semi_join,
     sort_natural,
     sort_rows,
@@ -152,6 +153,22 @@ def test_lag_spreads_a_large_group_over_tasks(spark):
     assert {tuple(r) for r in lagged.collect()} == expected and ranges > 1
 
 
+def test_running_sums_go_on_from_task_to_task(spark):
+    rows = [("hot" if i % 5 else "cold", i * 7 % 2003, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "c string, y int, v long").repartition(5)
+    # Keeps small ranges apart, as large ones are.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        summed = running_sums(df, ["c"], ["y"], ["v"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    total, expected = {}, set()
+    for c, y, v in sorted(rows):
+        total[c] = total.get(c, 0) + v
+        expected.add((c, y, v, total[c]))
+    assert {tuple(r) for r in summed.collect()} == expected
+
+
 def test_summarize_exact_quantiles_and_nulls(spark):
     df = spark.createDataFrame([(v, "t", None) for v in (1, 2, 4, 10, 11, 30, 31)], "n int, s string, e double")
     p = {r.column_name: r for r in summarize(df).collect()}

@@ -94,19 +94,21 @@ def test_survey_ingest_rejects_incomplete_file_and_resumes(spark, tmp_path, data
     staged.mkdir()
     watched.mkdir()
     files = split_into_files(src, str(staged), 4, "surveys")
-    # A made-up broken delivery: one file whose export lost the gini column.
-    broken = pq.read_table(files[0]).drop(["gini"])
-    broken_path = str(staged / "surveys-broken.parquet")
-    pq.write_table(broken, broken_path)
-
-    arrive(files[:2] + [broken_path], watched)
+    # Made-up broken deliveries: one file whose export lost the gini column, one that holds it as text.
+    rows = pq.read_table(files[0])
+    broken_path, text_path = str(staged / "surveys-broken.parquet"), str(staged / "surveys-text.parquet")
+    pq.write_table(rows.drop(["gini"]), broken_path)
+    at = rows.column_names.index("gini")
+    pq.write_table(rows.set_column(at, "gini", rows["gini"].cast("string")), text_path)
+
+    arrive(files[:2] + [broken_path, text_path], watched)
     ssur.ingest_survey_files(spark, str(watched), "*.parquet", base, max_files_per_trigger=1)
     arrive(files[2:], watched)
     table = ssur.ingest_survey_files(spark, str(watched), "*.parquet", base, max_files_per_trigger=1)
 
     got = [tuple(r) for r in table.select(*sorted(table.columns)).collect()]
-    rejected = [r.file_path for r in ssur.read_rejected(spark, base).collect()]
-    assert len(rejected) == 1 and rejected[0].endswith("surveys-broken.parquet")
+    rejected = sorted(os.path.basename(r.file_path) for r in ssur.read_rejected(spark, base).collect())
+    assert rejected == ["surveys-broken.parquet", "surveys-text.parquet"]
     clean_cols = sorted(table.columns)
     want = run_sql(os.path.dirname(src), f"SELECT {', '.join(clean_cols)} FROM ({SURVEYS_CLEAN_SQL})")
     assert compare(got, want) is None
