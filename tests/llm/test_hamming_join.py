@@ -2,10 +2,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from povlens.llm import hamming_join, regions
 from povlens.llm.hamming_join import near_duplicate_groups
+from povlens.llm.shingles import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,5 +56,14 @@ def test_signatures_within_the_distance_share_a_key():
     assert (hamming_join.chunk_keys(signs) == hamming_join.chunk_keys(other)).any(1).all()
 
 
+def test_long_words_of_two_letters_differ():
+    word, other = "a", "b"
+    for _ in range(12):
+        word, other = word + other, other + word
+    of, hashes = word_hashes(pa.array([word, other, f" {word.upper()}\n{other}"]))
+    assert of.tolist() == [0, 1, 2, 2]
+    assert hashes[0] != hashes[1] and hashes[2:].tolist() == hashes[:2].tolist()
+
+
 def test_empty_table(odd):
     assert near_duplicate_groups(odd.limit(0)).collect() == []
