@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from povlens import jobs
+from povlens.plans import surveys
 from povlens.plans import warehouse as wh
 from povlens.sources.io import MissingColumnsError, read_csv, write_csv
 from povlens.sources.validation import SchemaMismatchError, assert_raw_schemas, raw_schema_problems
@@ -53,6 +54,16 @@ def test_csv_export_reads_back_identically(spark, raw, tmp_path):
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
 
 
+def test_large_decile_table_is_sorted_in_many_ranges(spark, raw, monkeypatch):
+    monkeypatch.setattr(surveys, "ROWS_SORTED", 500)
+    table = surveys.decile(surveys.surveys_clean(raw.poverty_estimates()))
+    ordered = surveys.decile_for_export(table)
+    parts = [r["n"] for r in ordered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(parts) == table.count() and max(parts) < 2000
+    numbers = [int(r["name"].removeprefix("decile")) for r in ordered.collect()]
+    assert numbers == sorted(numbers)
+
+
 def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     # Made-up names exercising commas, quotes, line breaks, padding and NULLs.
     rows = [("Côte, d'Ivoire", 1.5), ('He said "hi"', None), ("two\nlines", 2.0), ("  padded  ", 3.0), (None, 4.0), ("", 5.0)]
