@@ -64,6 +64,13 @@ def test_large_decile_table_is_sorted_in_many_ranges(spark, raw, monkeypatch):
     assert numbers == sorted(numbers)
 
 
+def test_survey_rows_are_not_sorted_to_join_their_means(spark, raw):
+    d = wh.Derived(raw)
+    joined = surveys.poverty_surveys(d.surveys_clean(), F.broadcast(d.country_dimension()), F.broadcast(d.region_dimension()))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     # Made-up names exercising commas, quotes, line breaks, padding and NULLs.
     rows = [("Côte, d'Ivoire", 1.5), ('He said "hi"', None), ("two\nlines", 2.0), ("  padded  ", 3.0), (None, 4.0), ("", 5.0)]
