@@ -13,26 +13,36 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from povlens.llm.rows import by_size, stored, texts_of
-from povlens.llm.units import Recent, UnitEncoder
+from povlens.llm.rows import stored, texts_of
+from povlens.llm.shingles import pieces as parts_of
+from povlens.llm.units import Recent
 
 # A slot (length, nth, many, sequence, offset) puts the pieces nth, nth + 1, ... of
 # a length into as many consecutive sequences, at the same offset in each.
 Slot = tuple[int, int, int, int, int]
 
-# Letters that are one code point in any form, then ASCII signs.
-_PLAIN = re.compile(r" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
-# Such a word in lower case, or such signs.
-_WORD = re.compile("[a-zß-öø-ÿ]+|[!-&(-/:-@]+")
+# Letters that are one code point in any form, and signs.
+_LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+_SIGNS = "".join(c for c in map(chr, range(33, 65)) if not c.isdigit() and c != "'")
+_PLAIN = f"^[{_LETTERS}]+[{re.escape(_SIGNS)}]*$"
+# Letters in lower case, or signs.
+_WORD = re.compile(f"[{_LETTERS.lower()}]+|[{re.escape(_SIGNS)}]+")
+
+# Bytes of text that are encoded at once, and about how many strings a worker remembers.
+ENCODED_BYTES = 1 << 23
+REMEMBERED = 200_000
 
 
 class _Plan:
@@ -120,14 +130,15 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Slot]:
 
 
 @lru_cache(maxsize=4)
-def _encoder(path: str) -> UnitEncoder:
+def _encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from strings without white space to their ids; one for each worker and file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    recent = Recent()
+    recent = Recent(REMEMBERED)
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
@@ -135,7 +146,7 @@ def _encoder(path: str) -> UnitEncoder:
     def compute(parts: list[str]) -> list[bytes]:
         # Words are encoded many at a time and told apart by the tokens that end a word.
         found = {}
-        for words in by_size(filter(_WORD.fullmatch, parts), 10_000):
+        for words in batched(filter(_WORD.fullmatch, parts), 1000):
             ids = np.array(tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
             ends = (4 * np.flatnonzero(ends_word[ids]) + 4).tolist()
             if len(ends) == len(words):
@@ -146,37 +157,63 @@ def _encoder(path: str) -> UnitEncoder:
         found.update((part, np.array(x.ids, "<u4").tobytes()) for part, x in zip(rest, each, strict=True))
         return [found[part] for part in parts]
 
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        # A word of plain letters and the signs after it are encoded apart, so few words are new.
-        plain = map(_PLAIN.fullmatch, texts)
-        parts = [(m[1].lower(), m[2]) if m else (text,) for text, m in zip(texts, plain, strict=True)]
-        known = recent.values(set().union(*parts), compute)
-        return (b"".join(map(known.__getitem__, own)) for own in parts)
+    return lambda strings: list(map(recent.values(set(strings), compute).__getitem__, strings))
+
+
+def _string_ids(strings: pa.Array, tokenizer_path: str) -> pa.Array:
+    """The ids of each string. A word of plain letters and the signs after it are encoded apart, so few words are new."""
+    plain = pc.match_substring_regex(strings, _PLAIN)
+    words = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(strings, _SIGNS)), strings)
+    signs = pc.if_else(plain, pc.utf8_ltrim(strings, _LETTERS), "")
+    parts = pa.concat_arrays([words, signs]).dictionary_encode()
+    ids = pa.array(_encoder(tokenizer_path)(parts.dictionary.to_pylist()), pa.large_binary())
+    _, offsets, data = ids.take(pa.array(parts.indices.to_numpy().reshape(2, -1).T.ravel())).buffers()
+    # Every second border lies between strings.
+    borders = np.frombuffer(offsets, np.int64)[: 2 * len(strings) + 1 : 2].copy()
+    return pa.Array.from_buffers(pa.large_binary(), len(strings), [None, pa.py_buffer(borders), data])
 
-    return UnitEncoder(encode)
+
+def token_ids(texts: pa.Array, tokenizer_path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, each text's followed by `end_id`, and where each text ends.
+
+    The tokenizer drops white space and merges nothing across it, so the distinct strings between
+    white space are encoded once and their ids put in the places where they stand.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    strings = split.flatten().dictionary_encode()
+    end = pa.array([np.array([end_id], "<u4").tobytes()], pa.large_binary())
+    ids = pa.concat_arrays([_string_ids(strings.dictionary, tokenizer_path), end])
+    ends = np.cumsum(np.asarray(pc.list_value_length(split)), dtype=np.int64)
+    # The last of `ids` stands after each text. Taken in order, they lie one after the other.
+    placed = ids.take(pa.array(np.insert(strings.indices.to_numpy(), ends, len(ids) - 1)))
+    _, offsets, data = placed.buffers()
+    stops = np.frombuffer(offsets, np.int64)[ends + np.arange(1, len(ends) + 1)] // 4
+    return np.frombuffer(data, "<u4")[: stops[-1]], stops
 
 
 def token_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:
     """Pieces of at most `capacity` tokens, numbered within their task and length (`task`, `nth`)."""
+    kind = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long, ids binary"
+    fields = [(name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[of]) for name, of in map(str.split, kind.split(", "))]
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen: Counter = Counter()
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, parts in zip(batch["doc_id"], _encoder(tokenizer_path)(batch["text"]), strict=True):
-                ids = b"".join([*parts, end])
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    n = len(own) // 4
-                    rows.append((doc_id, piece, at // 4, n, zlib.crc32(own), task, seen[n], own if keep_ids else None))
-                    seen[n] += 1
-            frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", "ids"])
-            yield frame.astype({"doc_id": "Int64"})
-
-    kind = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long, ids binary"
-    return texts.mapInPandas(pieces, kind)
+            for first, part in parts_of(batch["text"], ENCODED_BYTES):
+                ids, stops = token_ids(part, tokenizer_path, end_id)
+                rows, begin = [], 0
+                for doc_id, stop in zip(batch["doc_id"].slice(first, len(part)).to_pylist(), stops.tolist(), strict=True):
+                    for piece, at in enumerate(range(begin, stop, capacity)):
+                        own = ids[at : min(at + capacity, stop)]
+                        n = len(own)
+                        rows.append((doc_id, piece, at - begin, n, zlib.crc32(own), task, seen[n], own.tobytes() if keep_ids else None))
+                        seen[n] += 1
+                    begin = stop
+                columns = [pa.array(column, of) for column, (_, of) in zip(zip(*rows, strict=True), fields, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, [name for name, _ in fields])
+
+    return texts.mapInArrow(pieces, kind)
 
 
 def pack_documents(

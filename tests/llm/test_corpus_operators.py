@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,20 @@ def test_packing_places_every_token_once(odd, tokenizers):
     assert Counter(r["doc_id"] for r in placed if r["piece"] == 0) == Counter(r["doc_id"] for r in odd.collect())
 
 
+def test_packing_encodes_distinct_words_once(tokenizers, monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    library, encode, given = Tokenizer.from_file(path), packing._encoder(path), []
+    texts = ["Tree house.\nTree,\thouse", "", " \n", "It's O'NEIL'S a1b2 ÀÉ!", "<|endoftext|>'s <|ENDOFTEXT|>", "H\u0331 T\u0308 \u0301x", "x\x85y\x1cz 日本語"]
+    ids, stops = packing.token_ids(pa.array(texts), path, end_id=1)
+    expected = [library.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert [part.tolist() for part in np.split(ids, stops[:-1])] == expected
+    monkeypatch.setattr(packing, "_encoder", lambda _: lambda strings: given.extend(strings) or encode(strings))
+    packing.token_ids(pa.array(texts[:1] * 9), path, end_id=1)
+    assert sorted(given) == ["", ",", ".", "house", "tree"]
+
+
 def test_packing_plan_is_valid_for_any_lengths():
     draw = random.Random(2)
     for _ in range(300):
