@@ -108,6 +108,8 @@ def test_exact_duplicates_equal_grouping_by_text(odd):
 def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(regions, "BLOCK_ROWS", 6)
     monkeypatch.setattr(jaccard_join, "CROWDED", 8)
+    monkeypatch.setattr(jaccard_join, "CLASSES", 8)
+    monkeypatch.setattr(jaccard_join, "LONG", 30)
     draw = random.Random(3)
     words = [f"w{i}" for i in range(300)]
     bases = [draw.choices(words, k=draw.randrange(1, 70)) for _ in range(20)]
@@ -133,6 +135,24 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch):
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == sorted(expected, key=str)
 
 
+def test_long_unrelated_texts_are_told_apart_before_their_sets_move(spark, monkeypatch):
+    monkeypatch.setattr(regions, "BLOCK_ROWS", 4)
+    draw = random.Random(4)
+    shared = " ".join(f"s{k}" for k in range(40))
+    texts = [f"{shared} " + " ".join(f"w{draw.randrange(10**6)}" for _ in range(12_000)) for _ in range(12)]
+    rows = [*enumerate(texts), (12, texts[3] + " end")]
+    compare, moved = regions.similar_sets, []
+
+    def seen(members, *rest):
+        moved.extend(r["of"] for r in members.collect())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(regions, "similar_sets", seen)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(i, 3 if i == 12 else i) for i in range(13)}
+    assert sorted(moved) == [3, 12]
+
+
 def test_secrets_have_their_spans(spark):
     texts = [
         'a token: secret: abcdef12 secret: token: abcdefgh 😀 api_key="x/=1234567" é 0123456789abcdef01234567',
