@@ -212,6 +212,9 @@ def token_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: i
                     begin = stop
                 columns = [pa.array(column, of) for column, (_, of) in zip(zip(*rows, strict=True), fields, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, [name for name, _ in fields])
+        # The worker lives on and serves other jobs, which need the memory.
+        _encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(pieces, kind)
 
